@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal integer with an optional sign; leading zeros are allowed.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# A decimal integer with an optional sign; leading zeros are allowed.  \z, not $:
+# in Java regex $ also matches before a final line terminator such as \r.
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_long_id(token: Column) -> Column:

@@ -12,7 +12,7 @@ from friendmesh.sources.profiles import PROFILE_COLUMNS
 DEFAULT_AS_OF_YEAR = 2016
 
 # A year is a decimal integer with an optional sign.
-YEAR_PATTERN = r"^[+-]?[0-9]+$"
+YEAR_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def birth_year(birth_date) -> F.Column:
