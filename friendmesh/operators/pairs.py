@@ -41,11 +41,14 @@ def _line_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
-def _joined_pairs(weights: DataFrame, key: str, left: DataFrame | None = None) -> DataFrame:
+def _joined_pairs(
+    weights: DataFrame, key: str, left: DataFrame | None = None, lower_half: bool = False
+) -> DataFrame:
     """Pairs of different ids sharing ``key``, with both multiplicities.
 
     Columns: key, via_id, user_id, candidate_id, u_entries, c_entries.
-    ``left`` (default ``weights``) restricts the user side.
+    ``left`` (default ``weights``) restricts the user side; ``lower_half``
+    keeps only user_id < candidate_id.
     """
     lft = weights if left is None else left
     carry = ["via_id"] if key != "via_id" else []
@@ -62,9 +65,8 @@ def _joined_pairs(weights: DataFrame, key: str, left: DataFrame | None = None) -
         "_salts",
         [key, "user_id"],
     )
-    return joined.where(F.col("user_id") != F.col("candidate_id")).select(
-        key, *carry, "user_id", "candidate_id", "u_entries", "c_entries"
-    )
+    keep = F.col("user_id") < F.col("candidate_id") if lower_half else F.col("user_id") != F.col("candidate_id")
+    return joined.where(keep).select(key, *carry, "user_id", "candidate_id", "u_entries", "c_entries")
 
 
 def _summed(pairs: DataFrame) -> DataFrame:
@@ -73,13 +75,29 @@ def _summed(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _symmetric_counts(weights: DataFrame, key: str) -> DataFrame:
+    """Pair counts for a symmetric pairing: count each unordered pair once, then mirror.
+
+    The count of (x, y) equals that of (y, x), so joining and aggregating
+    only x < y halves the heaviest part of the plan.
+    """
+    half = _summed(_joined_pairs(weights, key, lower_half=True))
+    both = F.array(
+        F.struct(F.col("user_id").alias("u"), F.col("candidate_id").alias("c")),
+        F.struct(F.col("candidate_id").alias("u"), F.col("user_id").alias("c")),
+    )
+    return half.select(F.explode(both).alias("_p"), "n").select(
+        F.col("_p.u").alias("user_id"), F.col("_p.c").alias("candidate_id"), "n"
+    )
+
+
 def co_friend_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """Per ordered pair of different ids: user_id, candidate_id, n.
 
     Each owner's lines are merged; n sums m(user) * m(candidate) over owners.
     Existing friendships are kept.
     """
-    return _summed(_joined_pairs(_owner_weights(adjacency, pair_budget), "via_id"))
+    return _symmetric_counts(_owner_weights(adjacency, pair_budget), "via_id")
 
 
 def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -150,7 +168,7 @@ def line_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> Da
     In each line every two positions with different ids add one to both
     orders, i.e. m_line(x) * m_line(y) per line.  user_id, candidate_id, n.
     """
-    return _summed(_joined_pairs(_line_weights(adjacency, pair_budget), "line_id"))
+    return _symmetric_counts(_line_weights(adjacency, pair_budget), "line_id")
 
 
 def target_line_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:

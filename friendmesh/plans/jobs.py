@@ -173,14 +173,17 @@ def user_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked recommendations for every user with a candidate.
 
-    Also writes, under ``out_dir``: ``result`` (Parquet), ``text``
-    (``user<TAB>c1,c2`` lines; fails if it exists) and ``quarantine`` (lines
-    whose ids do not parse).  Returns the stored result.
+    Writes, under ``out_dir``: ``adjacency`` and ``quarantine`` (the accepted
+    and the rejected lines, parsed once), ``result`` (Parquet) and ``text``
+    (``user<TAB>c1,c2`` lines; fails if it exists).  Returns the stored
+    result.  The recommendation plan reads the stored adjacency, so the raw
+    text is parsed once however many times the plan scans the graph.
     """
     out_dir = out_dir or fresh_dir(spark, "recommend_friends")
     lines = tables.friend_lines(spark, tables_dir)
     adj.adjacency_line_quarantine(lines).write.mode("errorifexists").parquet(posixpath.join(out_dir, "quarantine"))
-    result = materialize(recommend.recommend_friends(adj.read_adjacency(lines)), posixpath.join(out_dir, "result"))
+    accepted = materialize(adj.read_adjacency(lines), posixpath.join(out_dir, "adjacency"))
+    result = materialize(recommend.recommend_friends(accepted), posixpath.join(out_dir, "result"))
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line")),
         posixpath.join(out_dir, "text"),

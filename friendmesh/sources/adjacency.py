@@ -26,31 +26,52 @@ from friendmesh.functions.ids import (
 )
 
 
+# A friend list that parses: comma-separated decimal integers, each with
+# optional spaces around it and an optional sign.  \z, not $: in Java regex
+# $ also matches before a final line terminator.
+_TOKEN = r" *[+-]?[0-9]+ *"
+LIST_PATTERN = rf"^{_TOKEN}(,{_TOKEN})*\z"
+
+
 def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
     """Every line with its parse: n_fields, user_id, friends, reason.
 
     Keeps line_id, file_name and line so that quarantine and validation
-    reports can point back at the export.
+    reports can point back at the export.  The whole list is validated with
+    one pattern and its tokens are cast as an array, so the parse uses no
+    higher-order functions and stays inside whole-stage code generation.
     """
-    fields = split_dropping_trailing(strip_one_trailing_cr(F.col("line")), "\t")
-    parsed = friend_lines.select(
-        "line_id", "file_name", "line", fields.alias("_fields")
+    text = F.regexp_replace(strip_one_trailing_cr(F.col("line")), r"\t+\z", "")
+    parts = friend_lines.select(
+        "line_id", "file_name", "line", F.split(text, "\t", -1).alias("_fields")
     ).select(
         "line_id",
         "file_name",
         "line",
         F.size("_fields").alias("n_fields"),
         parse_long_id(F.get("_fields", 0)).alias("user_id"),
-        F.transform(
-            split_dropping_trailing(F.get("_fields", 1), ","), parse_long_id
-        ).alias("friends"),
+        F.regexp_replace(F.get("_fields", 1), r",+\z", "").alias("_list"),
+    )
+    tokens = F.when(F.col("_list") == "", F.array().cast("array<string>")).otherwise(
+        F.split("_list", ",", -1)
+    )
+    parsed = parts.select(
+        "line_id",
+        "file_name",
+        "line",
+        "n_fields",
+        "user_id",
+        tokens.try_cast("array<bigint>").alias("friends"),
+        ((F.col("_list") == "") | F.col("_list").rlike(LIST_PATTERN)).alias("_list_ok"),
     )
+    # An id too large for 64 bits passes the pattern but casts to null.
+    overflow = F.size(F.array_compact("friends")) < F.size("friends")
     reason = (
         F.when(F.col("n_fields") < 2, F.lit(None))
         .when(F.col("user_id").isNull(), F.lit("bad_user"))
-        .when(F.exists("friends", lambda x: x.isNull()), F.lit("bad_friend"))
+        .when(~F.col("_list_ok") | overflow, F.lit("bad_friend"))
     )
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", reason).drop("_list_ok")
 
 
 def adjacency_rows(friend_lines: DataFrame, extra_fields: str = "drop") -> DataFrame:
