@@ -28,7 +28,12 @@ def parse_long_id(token: Column) -> Column:
 
 def strip_one_trailing_cr(text: Column) -> Column:
     """Remove a single carriage return at the very end (Windows line end)."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+
+
+def strip_trailing(text: Column, delimiter: str) -> Column:
+    """Remove every trailing occurrence of a single-character delimiter."""
+    return F.rtrim(text, F.lit(delimiter))
 
 
 def split_dropping_trailing(text: Column, delimiter: str) -> Column:
@@ -39,7 +44,7 @@ def split_dropping_trailing(text: Column, delimiter: str) -> Column:
     empty array (not ``[""]``).
     """
     escaped = "\\" + delimiter if delimiter in r"\.[]{}()*+-?^$|" else delimiter
-    stripped = F.regexp_replace(text, escaped + r"+\z", "")
+    stripped = strip_trailing(text, delimiter)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, escaped, -1)
     )

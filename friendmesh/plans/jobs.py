@@ -94,6 +94,11 @@ def parse_pair_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.parse_pair_requests(tables.pair_requests(spark, tables_dir))
 
 
+def pair_request_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed pair requests whose ids do not parse, verbatim."""
+    return req.pair_request_quarantine(tables.pair_requests(spark, tables_dir))
+
+
 def parse_target_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per target list and distinct valid target id."""
     return req.parse_target_lists(tables.target_lists(spark, tables_dir))

@@ -197,6 +197,12 @@ PROFILE_LINE_QUARANTINE_SQL = _with(_PROF) + "\nSELECT line_id, file_name, line
 PARSE_PAIR_REQUESTS_SQL = (
     _with(_REQ) + "\nSELECT request_id, user_a, user_b, user_a IS NOT NULL AND user_b IS NOT NULL AS valid FROM requests"
 )
+PAIR_REQUEST_QUARANTINE_SQL = (
+    _with(_REQ)
+    + """
+SELECT p.* FROM pair_requests p JOIN requests r USING (request_id)
+WHERE r.user_a IS NULL OR r.user_b IS NULL"""
+)
 PARSE_TARGET_LISTS_SQL = _with(_REQ) + "\nSELECT list_id, user_id FROM target_rows"
 LOAD_VALIDATION_SUMMARY_SQL = (
     _with(_ADJ, _PROF)

@@ -23,25 +23,26 @@ from friendmesh.functions.ids import (
     parse_long_id,
     split_dropping_trailing,
     strip_one_trailing_cr,
+    strip_trailing,
 )
 
 
-# A friend list that parses: comma-separated decimal integers, each with
-# optional spaces around it and an optional sign.  \z, not $: in Java regex
-# $ also matches before a final line terminator.
-_TOKEN = r" *[+-]?[0-9]+ *"
-LIST_PATTERN = rf"^{_TOKEN}(,{_TOKEN})*\z"
+# Characters a parsable friend list may hold.  Each comma-separated token
+# must then cast to a 64-bit integer: spaces around it, an optional sign
+# and digits.  A token the cast rejects (empty, "1 2", "+-3", too large)
+# becomes null.
+LIST_CHARACTERS = r"^[0-9 ,+-]*\z"
 
 
 def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
     """Every line with its parse: n_fields, user_id, friends, reason.
 
     Keeps line_id, file_name and line so that quarantine and validation
-    reports can point back at the export.  The whole list is validated with
-    one pattern and its tokens are cast as an array, so the parse uses no
-    higher-order functions and stays inside whole-stage code generation.
+    reports can point back at the export.  The parse uses only simple
+    string functions, one character-class check and an array cast, so it
+    stays inside whole-stage code generation.
     """
-    text = F.regexp_replace(strip_one_trailing_cr(F.col("line")), r"\t+\z", "")
+    text = strip_trailing(strip_one_trailing_cr(F.col("line")), "\t")
     parts = friend_lines.select(
         "line_id", "file_name", "line", F.split(text, "\t", -1).alias("_fields")
     ).select(
@@ -50,7 +51,7 @@ def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
         "line",
         F.size("_fields").alias("n_fields"),
         parse_long_id(F.get("_fields", 0)).alias("user_id"),
-        F.regexp_replace(F.get("_fields", 1), r",+\z", "").alias("_list"),
+        strip_trailing(F.get("_fields", 1), ",").alias("_list"),
     )
     tokens = F.when(F.col("_list") == "", F.array().cast("array<string>")).otherwise(
         F.split("_list", ",", -1)
@@ -62,16 +63,20 @@ def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
         "n_fields",
         "user_id",
         tokens.try_cast("array<bigint>").alias("friends"),
-        ((F.col("_list") == "") | F.col("_list").rlike(LIST_PATTERN)).alias("_list_ok"),
+        F.col("_list").rlike(LIST_CHARACTERS).alias("_chars_ok"),
+    )
+    # The cast array holds a null exactly when dropping nulls shrinks its
+    # distinct set; unlike array_compact, neither function takes a lambda,
+    # so the predicate stays in generated code.
+    rejected = F.size(F.array_distinct("friends")) > F.size(
+        F.array_except("friends", F.array(F.lit(None).cast("bigint")))
     )
-    # An id too large for 64 bits passes the pattern but casts to null.
-    overflow = F.size(F.array_compact("friends")) < F.size("friends")
     reason = (
         F.when(F.col("n_fields") < 2, F.lit(None))
         .when(F.col("user_id").isNull(), F.lit("bad_user"))
-        .when(~F.col("_list_ok") | overflow, F.lit("bad_friend"))
+        .when(~F.col("_chars_ok") | rejected, F.lit("bad_friend"))
     )
-    return parsed.withColumn("reason", reason).drop("_list_ok")
+    return parsed.withColumn("reason", reason).drop("_chars_ok")
 
 
 def adjacency_rows(friend_lines: DataFrame, extra_fields: str = "drop") -> DataFrame:

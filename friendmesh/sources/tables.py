@@ -22,8 +22,18 @@ TARGET_LISTS_SCHEMA = "list_id bigint, targets string, submitted_at timestamp"
 
 
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
+    """Read ``<tables_dir>/<name>.parquet``.
+
+    A table whose scan yields fewer splits than the cluster has cores (one
+    small file is one split) is hash-spread on its first column, so the
+    parsing that follows is not left to a single task.  Large tables scan in
+    many splits already and are returned as they are.
+    """
+    df = spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, df.columns[0])
+    return df
 
 
 def friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
