@@ -24,7 +24,7 @@ from friendmesh.sources import requests as req
 from friendmesh.sources import tables
 from friendmesh.sources.sinks import read_text_folder, write_text_folder
 from friendmesh.sources.validation import load_validation_summary as _summary
-from friendmesh.plans.workspace import fresh_dir, materialize
+from friendmesh.plans.workspace import fresh_dir, materialize, shared
 
 # Year the age reports are measured in, and the report length.
 AS_OF_YEAR = 2016
@@ -35,16 +35,20 @@ FIXED_PAIR = (0, 1)
 
 # ---------------------------------------------------------------- inputs
 
-def _adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adj.read_adjacency(tables.friend_lines(spark, tables_dir))
+def _adjacency(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
+    """Accepted two-field lines; checkpointed when the job reads them in several branches."""
+    a = adj.read_adjacency(tables.friend_lines(spark, tables_dir))
+    return shared(a) if reused else a
 
 
-def _lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return adj.read_adjacency_lenient(tables.friend_lines(spark, tables_dir))
+def _lenient(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
+    a = adj.read_adjacency_lenient(tables.friend_lines(spark, tables_dir))
+    return shared(a) if reused else a
 
 
-def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prof.read_profiles(tables.profile_lines(spark, tables_dir))
+def _profiles(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    p = prof.read_profiles(tables.profile_lines(spark, tables_dir))
+    return shared(p) if reused else p
 
 
 def _ages(spark: SparkSession, tables_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -61,12 +65,12 @@ def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid two-field adjacency lines: line_id, user_id, friends."""
-    return _adjacency(spark, tables_dir)
+    return _adjacency(spark, tables_dir, reused=False)
 
 
 def read_adjacency_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacency lines keeping extra tab fields' lines: line_id, user_id, friends."""
-    return _lenient(spark, tables_dir)
+    return _lenient(spark, tables_dir, reused=False)
 
 
 def read_adjacency_string_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,14 +117,14 @@ def load_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per list entry: line_id, position, user_id, friend_id."""
-    return graph.friend_edges(_adjacency(spark, tables_dir))
+    return graph.friend_edges(_adjacency(spark, tables_dir, reused=False))
 
 
 def friends_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friends (with entry counts) of every user named in a valid request."""
     r = _requests(spark, tables_dir)
     users = r.select(F.col("user_a").alias("user_id")).unionByName(r.select(F.col("user_b").alias("user_id")))
-    return graph.friends_of(_adjacency(spark, tables_dir), users)
+    return graph.friends_of(_adjacency(spark, tables_dir, reused=False), users)
 
 
 def co_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +149,7 @@ def target_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reverse adjacency: the owners listing each id."""
-    return graph.listed_by(_adjacency(spark, tables_dir))
+    return graph.listed_by(_adjacency(spark, tables_dir, reused=False))
 
 
 def asymmetric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +159,7 @@ def asymmetric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dirty_list_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines listing their owner or repeating a friend."""
-    return graph.dirty_list_entries(_adjacency(spark, tables_dir))
+    return graph.dirty_list_entries(_adjacency(spark, tables_dir, reused=False))
 
 
 def users_on_several_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,9 +189,14 @@ def recommend_friends(spark: SparkSession, tables_dir: str, out_dir: str | None
     text is parsed once however many times the plan scans the graph.
     """
     out_dir = out_dir or fresh_dir(spark, "recommend_friends")
-    lines = tables.friend_lines(spark, tables_dir)
-    adj.adjacency_line_quarantine(lines).write.mode("errorifexists").parquet(posixpath.join(out_dir, "quarantine"))
-    accepted = materialize(adj.read_adjacency(lines), posixpath.join(out_dir, "adjacency"))
+    classified = shared(adj.classify_adjacency_lines(tables.friend_lines(spark, tables_dir)))
+    classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
+        "errorifexists"
+    ).parquet(posixpath.join(out_dir, "quarantine"))
+    accepted = materialize(
+        classified.where((F.col("n_fields") == 2) & F.col("reason").isNull()).select("line_id", "user_id", "friends"),
+        posixpath.join(out_dir, "adjacency"),
+    )
     result = materialize(recommend.recommend_friends(accepted), posixpath.join(out_dir, "result"))
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line")),
@@ -412,17 +421,17 @@ def latest_profiles(spark: SparkSession, tables_dir: str, table_dir: str | None
 
 def friend_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge with each of the friend's ages."""
-    return ages_ops.friend_ages(_adjacency(spark, tables_dir), _ages(spark, tables_dir))
+    return ages_ops.friend_ages(_adjacency(spark, tables_dir, reused=False), _ages(spark, tables_dir))
 
 
 def avg_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean friend age per user, in double, with the number of joined rows."""
-    return ages_ops.avg_friend_age(_adjacency(spark, tables_dir), _ages(spark, tables_dir))
+    return ages_ops.avg_friend_age(_adjacency(spark, tables_dir, reused=False), _ages(spark, tables_dir))
 
 
 def avg_friend_age_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Truncated whole-number mean friend age per user."""
-    return ages_ops.avg_friend_age_int(_adjacency(spark, tables_dir), _ages(spark, tables_dir))
+    return ages_ops.avg_friend_age_int(_adjacency(spark, tables_dir, reused=False), _ages(spark, tables_dir))
 
 
 def top_k_numeric(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -435,9 +444,17 @@ def top_k_text(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFram
     return ages_ops.top_k_text(avg_friend_age_int(spark, tables_dir), k)
 
 
+def _profiles_and_ages(spark: SparkSession, tables_dir: str):
+    """Profiles parsed once (they are read for ages and for addresses) and their ages."""
+    p = _profiles(spark, tables_dir, reused=True)
+    return p, profile_ops.profile_ages(p, AS_OF_YEAR)
+
+
 def top_by_friend_age(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top k by mean friend age with name and address, listed by address descending."""
-    return ages_ops.top_by_friend_age(avg_friend_age(spark, tables_dir), _profiles(spark, tables_dir), k)
+    p, a = _profiles_and_ages(spark, tables_dir)
+    averages = ages_ops.avg_friend_age(_adjacency(spark, tables_dir, reused=False), a)
+    return ages_ops.top_by_friend_age(averages, p, k)
 
 
 def top_by_friend_age_text(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -452,14 +469,20 @@ def top_by_friend_age_text(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return t.select("position", line.alias("line"))
 
 
+def _top_by_int_age(spark: SparkSession, tables_dir: str, k: int, order: str) -> DataFrame:
+    p, a = _profiles_and_ages(spark, tables_dir)
+    averages = ages_ops.avg_friend_age_int(_adjacency(spark, tables_dir, reused=False), a)
+    return ages_ops.top_by_friend_age_int(averages, p, k, order)
+
+
 def top_by_friend_age_int(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top k whole-number means compared as text, one row per profile row."""
-    return ages_ops.top_by_friend_age_int(avg_friend_age_int(spark, tables_dir), _profiles(spark, tables_dir), k, "text")
+    return _top_by_int_age(spark, tables_dir, k, "text")
 
 
 def top_by_friend_age_int_numeric(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """Top k whole-number means compared as numbers, one row per profile row."""
-    return ages_ops.top_by_friend_age_int(avg_friend_age_int(spark, tables_dir), _profiles(spark, tables_dir), k, "numeric")
+    return _top_by_int_age(spark, tables_dir, k, "numeric")
 
 
 def top_by_friend_age_int_text(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -477,7 +500,7 @@ def top_by_friend_age_int_text(spark: SparkSession, tables_dir: str, k: int = TO
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct ids in the graph."""
-    return approx_ops.approx_distinct_users(_adjacency(spark, tables_dir))
+    return approx_ops.approx_distinct_users(_adjacency(spark, tables_dir, reused=False))
 
 
 def approx_candidate_list_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,20 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder when a job reads it in several branches.
+
+    Catalyst re-derives a DataFrame in every branch that reads it, so a job
+    whose plan uses the parsed graph for both pairs and exclusions would parse
+    the raw text once per branch.  A reliable checkpoint parses it once and
+    cuts the lineage, so a lost executor recomputes from the stored rows.
+    Without a shared folder (a cluster session without
+    ``spark.checkpoint.dir``), the lazy plan is returned.
+    """
+    try:
+        work_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
