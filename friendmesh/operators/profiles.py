@@ -29,14 +29,25 @@ def birth_year(birth_date) -> F.Column:
     )
 
 
-def profile_ages(profiles: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
-    """line_id, user_id, age for every profile row with a usable year; repeats kept."""
+def profile_ages(profiles: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR, on_error: str = "drop") -> DataFrame:
+    """line_id, user_id, age for every profile row with a usable year; repeats kept.
+
+    ``on_error="drop"`` leaves rows without a usable year out;
+    ``on_error="fail"`` makes the job fail on the first such row instead.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
     year = birth_year(F.col("birth_date"))
-    return (
-        profiles.select("line_id", "user_id", year.alias("_year"))
-        .where(F.col("_year").isNotNull())
-        .select("line_id", "user_id", (F.lit(as_of_year) - F.col("_year")).cast("int").alias("age"))
-    )
+    rows = profiles.select("line_id", "user_id", "birth_date", year.alias("_year"))
+    if on_error == "fail":
+        checked = F.when(
+            F.col("_year").isNull(),
+            F.raise_error(F.concat(F.lit("unusable birth date: "), F.coalesce("birth_date", F.lit("null")))),
+        ).otherwise(F.col("_year"))
+        rows = rows.withColumn("_year", checked.cast("int"))
+    else:
+        rows = rows.where(F.col("_year").isNotNull())
+    return rows.select("line_id", "user_id", (F.lit(as_of_year) - F.col("_year")).cast("int").alias("age"))
 
 
 def malformed_birth_dates(profiles: DataFrame) -> DataFrame:
