@@ -81,7 +81,11 @@ def _symmetric_counts(weights: DataFrame, key: str) -> DataFrame:
     The count of (x, y) equals that of (y, x), so joining and aggregating
     only x < y halves the heaviest part of the plan.
     """
-    half = _summed(_joined_pairs(weights, key, lower_half=True))
+    return _mirrored(_summed(_joined_pairs(weights, key, lower_half=True)))
+
+
+def _mirrored(half: DataFrame) -> DataFrame:
+    """Both orders of every counted x < y pair."""
     both = F.array(
         F.struct(F.col("user_id").alias("u"), F.col("candidate_id").alias("c")),
         F.struct(F.col("candidate_id").alias("u"), F.col("user_id").alias("c")),
@@ -162,13 +166,40 @@ def target_pair_counts(
     return _summed(_joined_pairs(weights, "via_id", left=left))
 
 
-def line_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+# Lines with at most this many entries pair up inside their own row.
+LOCAL_LINE_ENTRIES = 256
+
+
+def _local_half_pairs(lines: DataFrame) -> DataFrame:
+    """user_id < candidate_id pairs of entries of one row, one row per position pair.
+
+    Both explodes run in the task that reads the line, so short lines need no
+    shuffle before the partial aggregate.
+    """
+    first = lines.select("friends", F.posexplode("friends").alias("_i", "user_id"))
+    both = first.select("_i", "user_id", F.posexplode("friends").alias("_j", "candidate_id"))
+    return both.where((F.col("_i") != F.col("_j")) & (F.col("user_id") < F.col("candidate_id"))).select(
+        "user_id", "candidate_id", F.lit(1).cast("bigint").alias("u_entries"), F.lit(1).cast("bigint").alias("c_entries")
+    )
+
+
+def line_pair_counts(
+    adjacency: DataFrame, pair_budget: int = PAIR_BUDGET, local_entries: int = LOCAL_LINE_ENTRIES
+) -> DataFrame:
     """Pair counts within single lines, never across an owner's lines.
 
     In each line every two positions with different ids add one to both
     orders, i.e. m_line(x) * m_line(y) per line.  user_id, candidate_id, n.
+    Lines of at most ``local_entries`` entries pair inside their row; longer
+    lines go through the salted join so a hub line is spread over tasks.
     """
-    return _symmetric_counts(_line_weights(adjacency, pair_budget), "line_id")
+    short = adjacency.where(F.size("friends") <= local_entries)
+    long = adjacency.where(F.size("friends") > local_entries)
+    long_pairs = _joined_pairs(_line_weights(long, pair_budget), "line_id", lower_half=True).select(
+        "user_id", "candidate_id", "u_entries", "c_entries"
+    )
+    half = _summed(_local_half_pairs(short).unionByName(long_pairs))
+    return _mirrored(half)
 
 
 def target_line_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:

@@ -134,3 +134,17 @@ def test_repartitioning_changes_nothing(spark):
     a = {r.user_id: r.recommendations for r in recommend.recommend_friends(adj).collect()}
     b = {r.user_id: r.recommendations for r in recommend.recommend_friends(adj.repartition(7, F.rand(3))).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("local_entries", [0, 3, 256])
+def test_line_pair_counts_short_and_long_lines(spark, local_entries):
+    rows = random_rows(9, hub_entries=60)
+    adj = adjacency_df(spark, rows)
+    got = {(r.user_id, r.candidate_id): r.n for r in pairs.line_pair_counts(adj, 3, local_entries).collect()}
+    expected = {}
+    for _, _, fs in rows:
+        for i, x in enumerate(fs):
+            for j, y in enumerate(fs):
+                if i != j and x != y:
+                    expected[(x, y)] = expected.get((x, y), 0) + 1
+    assert got == expected
