@@ -53,7 +53,7 @@ def approx_mutual_friend_scores(
     """
     w = _owner_weights(adjacency, pair_budget)
     p = F.least(F.lit(1.0), F.lit(float(hub_degree)) / F.col("_distinct"))
-    u = (F.xxhash64(F.lit(seed), "via_id", "user_id") & F.lit(0x7FFFFFFF).cast("bigint")).cast("double") / F.lit(float(1 << 31))
+    u = F.pmod(F.xxhash64(F.lit(seed), "via_id", "user_id"), F.lit(1 << 31)).cast("double") / F.lit(float(1 << 31))
     right = (
         w.withColumn("_p", p)
         .where(u < F.col("_p"))
