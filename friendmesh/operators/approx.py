@@ -17,9 +17,7 @@ SAMPLE_SEED = 17
 
 def approx_distinct_users(adjacency: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
     """approx_users: HyperLogLog++ estimate of ids that own or appear in a line."""
-    ids = adjacency.select(F.col("user_id").alias("id")).unionByName(
-        adjacency.select(F.explode("friends").alias("id"))
-    )
+    ids = adjacency.select(F.explode(F.concat(F.array("user_id"), "friends")).alias("id"))
     return ids.agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_users"))
 
 
