@@ -340,11 +340,7 @@ def mutual_friend_zips_for_pairs(spark: SparkSession, tables_dir: str) -> DataFr
 
 def mutual_friend_zips(spark: SparkSession, tables_dir: str, user_a: int = FIXED_PAIR[0], user_b: int = FIXED_PAIR[1]) -> DataFrame:
     """Count and zips of the profiled mutual friends of one pair (default 0 and 1)."""
-    pair = spark.range(1).select(
-        F.lit(0).cast("bigint").alias("request_id"),
-        F.lit(user_a).cast("bigint").alias("user_a"),
-        F.lit(user_b).cast("bigint").alias("user_b"),
-    )
+    pair = mutual.pair_request(spark, user_a, user_b)
     z = mutual.mutual_friend_zips(_adjacency(spark, tables_dir), _profiles(spark, tables_dir), pair)
     return z.select("user_a", "user_b", "n_profiles", "zips")
 

@@ -126,3 +126,26 @@ def read_adjacency_string_ids(friend_lines: DataFrame) -> DataFrame:
             split_dropping_trailing(F.get("_fields", 1), ",").alias("friends"),
         )
     )
+
+
+def load_adjacency(
+    spark, path: str, extra_fields: str = "drop", id_type: str = "long", fmt: str = "parquet"
+) -> DataFrame:
+    """Read adjacency lines from ``path`` and parse them in one call.
+
+    ``fmt="parquet"`` reads a line table (line_id, file_name,
+    file_modified_at, line); ``fmt="text"`` reads plain export files.
+    ``extra_fields`` is ``"drop"`` (exactly two tab fields) or ``"ignore"``
+    (first two of two or more); ``id_type`` is ``"long"`` or ``"string"``
+    (exact text, two-field lines only).
+    """
+    from friendmesh.sources.tables import text_lines
+
+    lines = spark.read.parquet(path) if fmt == "parquet" else text_lines(spark, path)
+    if id_type == "string":
+        if extra_fields != "drop":
+            raise ValueError("string ids are read from two-field lines only")
+        return read_adjacency_string_ids(lines)
+    if id_type != "long":
+        raise ValueError("id_type must be 'long' or 'string'")
+    return adjacency_rows(lines, extra_fields).select("line_id", "user_id", "friends")

@@ -78,3 +78,23 @@ def test_profile_ages_can_fail_on_bad_dates(spark):
     assert sorted(r.age for r in profiles.profile_ages(rows).collect()) == [26]
     with pytest.raises(Exception, match="unusable birth date"):
         profiles.profile_ages(rows, on_error="fail").collect()
+
+
+def test_path_loaders_and_writer(spark):
+    from friendmesh.operators.mutual import mutual_friends
+    from friendmesh.sources.sinks import write_recommendations
+
+    folder = tempfile.mkdtemp(prefix="friendmesh-load-")
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("1\t2,3\n2\t1,3\t9\n3\t1,2\n007\t1\n8\t1,4,5\n")
+    strict = adjacency.load_adjacency(spark, folder, fmt="text")
+    assert sorted(r.user_id for r in strict.collect()) == [1, 3, 7, 8]
+    lenient = adjacency.load_adjacency(spark, folder, extra_fields="ignore", fmt="text")
+    assert sorted(r.user_id for r in lenient.collect()) == [1, 2, 3, 7, 8]
+    text_ids = adjacency.load_adjacency(spark, folder, id_type="string", fmt="text")
+    assert sorted(r.user_id for r in text_ids.collect()) == ["007", "1", "3", "8"]
+    assert sorted(r.friend_id for r in mutual_friends(lenient, 1, 3).collect()) == [2]
+    out = os.path.join(folder, "recs")
+    write_recommendations(recommend.recommend_friends_keep_empty(lenient), out, sep=", ")
+    lines = sorted(r.line for r in read_text_folder(spark, out).collect())
+    assert "1\t4, 5" in lines and "7\t" in lines
