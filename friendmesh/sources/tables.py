@@ -21,17 +21,24 @@ PAIR_REQUESTS_SCHEMA = (
 TARGET_LISTS_SCHEMA = "list_id bigint, targets string, submitted_at timestamp"
 
 
+# Inputs up to this size may be hash-spread before parsing (see load_table).
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
-    A table whose scan yields fewer splits than the cluster has cores (one
-    small file is one split) is hash-spread on its first column, so the
-    parsing that follows is not left to a single task.  Large tables scan in
-    many splits already and are returned as they are.
+    A small table (at most ``SPREAD_LIMIT_BYTES`` on disk) whose scan yields
+    fewer splits than the cluster has cores — one small file is one split —
+    is hash-spread on its first column, so the parsing that follows is not
+    left to a single task.  Anything larger already scans in splits big
+    enough to keep tasks busy and is returned as it is, with no shuffle.
     """
     df = spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    if size <= SPREAD_LIMIT_BYTES and df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores, df.columns[0])
     return df
 
