@@ -10,11 +10,11 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendmesh.operators.graph import friend_multiplicities
-from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join
+from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, with_group_size
 
 
 def _owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
@@ -22,8 +22,7 @@ def _owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    w = Window.partitionBy("via_id")
-    m = m.withColumn("_distinct", F.count("*").over(w))
+    m = with_group_size(m, "via_id", "_distinct")
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
@@ -36,8 +35,7 @@ def _line_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
         .groupBy("line_id", "via_id", "user_id")
         .agg(F.count("*").alias("entries"))
     )
-    w = Window.partitionBy("line_id")
-    m = m.withColumn("_distinct", F.count("*").over(w))
+    m = with_group_size(m, "line_id", "_distinct")
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
@@ -115,8 +113,7 @@ def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> Dat
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    w = Window.partitionBy("via_id")
-    m = m.withColumn("_bag", F.sum("entries").over(w))
+    m = with_group_size(m, "via_id", "_bag", weight="entries")
     m = m.withColumn("_salts", salt_count(F.col("_bag"), F.col("_bag"), pair_budget))
     left = m.select(
         "via_id", "user_id", "_salts", F.explode(F.sequence(F.lit(1), F.col("entries"))).alias("_k")

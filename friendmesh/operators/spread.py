@@ -45,3 +45,14 @@ def spread_join(
         "_salt", F.explode(F.sequence(F.lit(0), F.col(salts) - 1))
     ).drop(salts)
     return lft.join(rgt, [key, "_salt"]).drop("_salt")
+
+
+def with_group_size(df: DataFrame, key: str, name: str, weight: str | None = None) -> DataFrame:
+    """Add each ``key`` group's row count (or sum of ``weight``) as ``name``.
+
+    A partial aggregate joined back on the key, rather than a window: the
+    aggregate never gathers a group in one task, and adaptive execution can
+    split the join's partition of a key that holds a large share of rows.
+    """
+    measure = F.count("*") if weight is None else F.sum(weight)
+    return df.join(df.groupBy(key).agg(measure.alias(name)), key)
