@@ -199,17 +199,44 @@ def line_pair_counts(
     return _mirrored(half)
 
 
-def target_line_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+def _target_hits(lines: DataFrame, targets: DataFrame) -> DataFrame:
+    """(line_id, user_id) for every distinct target found in a line."""
+    t = targets.select("user_id").distinct()
+    entries = lines.select("line_id", F.explode("friends").alias("user_id"))
+    return entries.join(t, "user_id", "left_semi").distinct()
+
+
+def _short_target_pairs(short: DataFrame, targets: DataFrame) -> DataFrame:
+    """Raw co-listings of targets in short lines: line_id, via_id, user_id, candidate_id.
+
+    Each line holding a target is joined to its hits and its list exploded
+    in place, so no multiplicities or salting are needed.
+    """
+    hits = _target_hits(short, targets)
+    rows = hits.join(short.select("line_id", F.col("user_id").alias("via_id"), "friends"), "line_id")
+    return rows.select("line_id", "via_id", "user_id", F.explode("friends").alias("candidate_id")).where(
+        F.col("user_id") != F.col("candidate_id")
+    )
+
+
+def target_line_pairs(
+    adjacency: DataFrame,
+    targets: DataFrame,
+    pair_budget: int = PAIR_BUDGET,
+    local_entries: int = LOCAL_LINE_ENTRIES,
+) -> DataFrame:
     """Raw co-listings of targets within single lines.
 
     For each line, each distinct target t in it and each entry c != t (repeats
-    give repeated rows): line_id, via_id, user_id (= t), candidate_id.
+    give repeated rows): line_id, via_id, user_id (= t), candidate_id.  Lines
+    longer than ``local_entries`` go through the salted join.
     """
-    weights = _line_weights(adjacency, pair_budget)
+    short = adjacency.where(F.size("friends") <= local_entries)
+    long = adjacency.where(F.size("friends") > local_entries)
+    weights = _line_weights(long, pair_budget)
     t = targets.select("user_id").distinct()
     left = weights.join(t, "user_id", "left_semi")
-    pairs = _joined_pairs(weights, "line_id", left=left)
-    return pairs.select(
+    long_pairs = _joined_pairs(weights, "line_id", left=left).select(
         "line_id",
         "via_id",
         "user_id",
@@ -217,11 +244,21 @@ def target_line_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int
             "candidate_id"
         ),
     )
+    return _short_target_pairs(short, targets).unionByName(long_pairs)
 
 
-def target_line_candidates(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+def target_line_candidates(
+    adjacency: DataFrame,
+    targets: DataFrame,
+    pair_budget: int = PAIR_BUDGET,
+    local_entries: int = LOCAL_LINE_ENTRIES,
+) -> DataFrame:
     """Distinct (user_id, candidate_id) co-listed in one line, user a target."""
-    weights = _line_weights(adjacency, pair_budget)
+    short = adjacency.where(F.size("friends") <= local_entries)
+    long = adjacency.where(F.size("friends") > local_entries)
+    weights = _line_weights(long, pair_budget)
     t = targets.select("user_id").distinct()
     left = weights.join(t, "user_id", "left_semi")
-    return _joined_pairs(weights, "line_id", left=left).select("user_id", "candidate_id").distinct()
+    long_pairs = _joined_pairs(weights, "line_id", left=left).select("user_id", "candidate_id")
+    local = _short_target_pairs(short, targets).select("user_id", "candidate_id")
+    return local.unionByName(long_pairs).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendmesh.operators.pairs import (
+    LOCAL_LINE_ENTRIES,
     PAIR_BUDGET,
     drop_existing_friends,
     line_pair_counts,
@@ -91,7 +92,10 @@ def recommend_friends_keep_empty(lenient_adjacency: DataFrame, pair_budget: int
 
 
 def candidates_for_users(
-    lenient_adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET
+    lenient_adjacency: DataFrame,
+    targets: DataFrame,
+    pair_budget: int = PAIR_BUDGET,
+    local_entries: int = LOCAL_LINE_ENTRIES,
 ) -> DataFrame:
     """Unranked distinct candidates for each target, from single lines.
 
@@ -99,7 +103,7 @@ def candidates_for_users(
     different id; the list may be empty after removing the target's friends.
     """
     t = targets.select("user_id").distinct()
-    raw = target_line_candidates(lenient_adjacency, t, pair_budget)
+    raw = target_line_candidates(lenient_adjacency, t, pair_budget, local_entries)
     kept = drop_existing_friends(raw, lenient_adjacency)
     ranked = kept.groupBy("user_id").agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
     owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id").join(t, "user_id", "left_semi")

@@ -148,3 +148,17 @@ def test_line_pair_counts_short_and_long_lines(spark, local_entries):
                 if i != j and x != y:
                     expected[(x, y)] = expected.get((x, y), 0) + 1
     assert got == expected
+
+
+@pytest.mark.parametrize("local_entries", [0, 4, 256])
+def test_target_jobs_short_and_long_lines(spark, local_entries):
+    rows = random_rows(10, hub_entries=60)
+    adj = adjacency_df(spark, rows)
+    targets = {0, 1, 3, 5, 99, 700}
+    t_df = spark.createDataFrame([(t,) for t in targets], "user_id bigint")
+    cand = {r.user_id: r.candidates for r in recommend.candidates_for_users(adj, t_df, 3, local_entries).collect()}
+    assert cand == bf.candidates(rows, targets)
+    raw = pairs.target_line_pairs(adj, t_df, 3, local_entries).groupBy("line_id", "via_id", "user_id", "candidate_id").count()
+    assert {(r.line_id, r.via_id, r.user_id, r.candidate_id): r["count"] for r in raw.collect()} == dict(
+        bf.target_pairs(rows, targets)
+    )
