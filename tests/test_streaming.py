@@ -151,3 +151,19 @@ def test_latest_profiles_in_any_file_order(spark, scratch):
             os.utime(os.path.join(out, f), (ts.timestamp(), ts.timestamp()))
     streamed = stream_latest_profiles(spark, landing, os.path.join(scratch, "lp"), os.path.join(scratch, "lp-ck"))
     assert {r.user_id: r.name for r in streamed.collect()} == {1: "Newer", 2: "Bo"}
+
+
+def test_started_query_keeps_running_until_stopped(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, EXPORTS[:1])
+    table, ck = os.path.join(scratch, "deg"), os.path.join(scratch, "deg-ck")
+    q = stream_jobs.start_user_degrees(spark, landing, table, ck, every="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    stored = SnapshotTable(spark, table).read(schema=stream_jobs.DEGREES_SCHEMA)
+    d = batch_dir(spark, EXPORTS[:1])
+    assert as_sorted(stored) == as_sorted(jobs.user_degrees(spark, d))
