@@ -167,3 +167,20 @@ def test_started_query_keeps_running_until_stopped(spark, scratch):
     stored = SnapshotTable(spark, table).read(schema=stream_jobs.DEGREES_SCHEMA)
     d = batch_dir(spark, EXPORTS[:1])
     assert as_sorted(stored) == as_sorted(jobs.user_degrees(spark, d))
+
+
+def test_change_log_replays_to_the_stored_table(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    state, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+    nxt = land(spark, landing, EXPORTS[:1])
+    refresh_recommendations(spark, landing, state, ck)
+    land(spark, landing, EXPORTS[1:], start_id=nxt)
+    store = refresh_recommendations(spark, landing, state, ck)
+    mirror = {}
+    for r in sorted(store.changes().collect(), key=lambda r: r.batch):
+        if r.op == "upsert":
+            mirror[r.user_id] = r.recommendations
+        else:
+            mirror.pop(r.user_id, None)
+    assert sorted(mirror.items()) == as_sorted(store.read())
