@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from friendmesh.operators.pairs import (
     LOCAL_LINE_ENTRIES,
     PAIR_BUDGET,
+    _joined_pairs,
+    _owner_weights,
     drop_existing_friends,
     line_pair_counts,
     mutual_friend_scores,
@@ -109,3 +111,20 @@ def candidates_for_users(
     owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id").join(t, "user_id", "left_semi")
     users = owners.unionByName(raw.select("user_id")).distinct()
     return _with_empty_rows(ranked, users, "candidates")
+
+
+def recommendation_reasons(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+    """Why each candidate is recommended to each target.
+
+    user_id (a target), candidate_id, mutual_count (as ranked by the
+    recommendations) and via_ids: the owners, ascending, whose lists hold
+    both users.  Only candidates the target does not list appear.
+    """
+    weights = _owner_weights(adjacency, pair_budget)
+    t = targets.select("user_id").distinct()
+    pairs = _joined_pairs(weights, "via_id", left=weights.join(t, "user_id", "left_semi"))
+    kept = drop_existing_friends(pairs, adjacency)
+    return kept.groupBy("user_id", "candidate_id").agg(
+        F.sum(F.col("u_entries") * F.col("c_entries")).alias("mutual_count"),
+        F.sort_array(F.collect_list("via_id")).alias("via_ids"),
+    )

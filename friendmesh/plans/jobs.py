@@ -228,6 +228,11 @@ def recommend_for_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_for_targets(_adjacency(spark, tables_dir), _targets(spark, tables_dir))
 
 
+def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every target and recommended candidate: the mutual count and the owners listing both."""
+    return recommend.recommendation_reasons(_adjacency(spark, tables_dir), _targets(spark, tables_dir))
+
+
 def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     write_text_folder(lines, path, mode="overwrite")
     back = read_text_folder(spark, path)

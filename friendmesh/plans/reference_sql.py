@@ -236,6 +236,20 @@ RECOMMEND_FRIENDS_TOP10_SQL = _with(_ADJ, _PAIRS) + "\nSELECT user_id, recommend
 RECOMMEND_FOR_TARGETS_SQL = (
     _with(_ADJ, _REQ, _PAIRS) + "\nSELECT user_id, recommendations FROM recs WHERE user_id IN (SELECT user_id FROM targets)"
 )
+RECOMMENDATION_REASONS_SQL = (
+    _with(_ADJ, _REQ)
+    + """,
+target_raw AS (
+  SELECT a.user_id AS via_id, a.friend_id AS user_id, b.friend_id AS candidate_id
+  FROM edges a JOIN edges b
+    ON a.user_id = b.user_id AND (a.line_id <> b.line_id OR a.position <> b.position)
+   AND a.friend_id <> b.friend_id
+  WHERE a.friend_id IN (SELECT user_id FROM targets))
+SELECT user_id, candidate_id, count(*) AS mutual_count, list(DISTINCT via_id ORDER BY via_id) AS via_ids
+FROM target_raw p
+WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = p.user_id AND e.friend_id = p.candidate_id)
+GROUP BY user_id, candidate_id"""
+)
 RECOMMEND_FRIENDS_KEEP_EMPTY_SQL = _with(_ADJ, _LINE_PAIRS) + "\nSELECT user_id, recommendations FROM keep_empty"
 RECOMMEND_FRIENDS_KEEP_EMPTY_TEXT_SQL = (
     _with(_ADJ, _LINE_PAIRS)

@@ -63,6 +63,11 @@ def test_candidates_for_targets(spark, clean):
     assert as_map(jobs.recommend_for_targets(spark, clean), "user_id", "recommendations") == {0: [4, 10]}
 
 
+def test_recommendation_reasons(spark, clean):
+    got = {(r.user_id, r.candidate_id): (r.mutual_count, r.via_ids) for r in jobs.recommendation_reasons(spark, clean).collect()}
+    assert got == {(0, 4): (2, [1, 2]), (0, 10): (1, [2])}
+
+
 def test_top10_cut(spark, clean):
     assert as_map(jobs.recommend_friends_top10(spark, clean), "user_id", "recommendations") == CLEAN_RECOMMENDATIONS
 
