@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendmesh.operators.pairs import PAIR_BUDGET, _owner_weights, drop_existing_friends, mutual_friend_scores
+from friendmesh.operators.pairs import PAIR_BUDGET, owner_weights, drop_existing_friends, mutual_friend_scores
 from friendmesh.operators.spread import spread_join
 
 # Relative standard deviation of the HyperLogLog++ distinct-user estimate.
@@ -49,7 +49,7 @@ def approx_mutual_friend_scores(
     hub then emits about ``d * hub_degree`` pair rows instead of ``d * d``;
     every pair's expected estimate equals its exact count.
     """
-    w = _owner_weights(adjacency, pair_budget)
+    w = owner_weights(adjacency, pair_budget)
     p = F.least(F.lit(1.0), F.lit(float(hub_degree)) / F.col("_distinct"))
     u = F.pmod(F.xxhash64(F.lit(seed), "via_id", "user_id"), F.lit(1 << 31)).cast("double") / F.lit(float(1 << 31))
     right = (

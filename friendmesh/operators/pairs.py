@@ -17,7 +17,7 @@ from friendmesh.operators.graph import friend_multiplicities
 from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, with_group_size
 
 
-def _owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
+def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     """via_id, user_id, entries, plus the owner's distinct count and salt buckets."""
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
@@ -39,7 +39,7 @@ def _line_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
-def _joined_pairs(
+def joined_pairs(
     weights: DataFrame, key: str, left: DataFrame | None = None, lower_half: bool = False
 ) -> DataFrame:
     """Pairs of different ids sharing ``key``, with both multiplicities.
@@ -79,7 +79,7 @@ def _symmetric_counts(weights: DataFrame, key: str) -> DataFrame:
     The count of (x, y) equals that of (y, x), so joining and aggregating
     only x < y halves the heaviest part of the plan.
     """
-    return _mirrored(_summed(_joined_pairs(weights, key, lower_half=True)))
+    return _mirrored(_summed(joined_pairs(weights, key, lower_half=True)))
 
 
 def _mirrored(half: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def co_friend_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET)
     Each owner's lines are merged; n sums m(user) * m(candidate) over owners.
     Existing friendships are kept.
     """
-    return _symmetric_counts(_owner_weights(adjacency, pair_budget), "via_id")
+    return _symmetric_counts(owner_weights(adjacency, pair_budget), "via_id")
 
 
 def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -157,10 +157,10 @@ def target_pair_counts(
     Only owners listing a target contribute, and only their target entries
     are paired, so the work scales with the targets' neighbourhoods.
     """
-    weights = _owner_weights(adjacency, pair_budget)
+    weights = owner_weights(adjacency, pair_budget)
     t = targets.select("user_id").distinct()
     left = weights.join(t, "user_id", "left_semi")
-    return _summed(_joined_pairs(weights, "via_id", left=left))
+    return _summed(joined_pairs(weights, "via_id", left=left))
 
 
 # Lines with at most this many entries pair up inside their own row.
@@ -192,7 +192,7 @@ def line_pair_counts(
     """
     short = adjacency.where(F.size("friends") <= local_entries)
     long = adjacency.where(F.size("friends") > local_entries)
-    long_pairs = _joined_pairs(_line_weights(long, pair_budget), "line_id", lower_half=True).select(
+    long_pairs = joined_pairs(_line_weights(long, pair_budget), "line_id", lower_half=True).select(
         "user_id", "candidate_id", "u_entries", "c_entries"
     )
     half = _summed(_local_half_pairs(short).unionByName(long_pairs))
@@ -236,7 +236,7 @@ def target_line_pairs(
     weights = _line_weights(long, pair_budget)
     t = targets.select("user_id").distinct()
     left = weights.join(t, "user_id", "left_semi")
-    long_pairs = _joined_pairs(weights, "line_id", left=left).select(
+    long_pairs = joined_pairs(weights, "line_id", left=left).select(
         "line_id",
         "via_id",
         "user_id",
@@ -259,6 +259,6 @@ def target_line_candidates(
     weights = _line_weights(long, pair_budget)
     t = targets.select("user_id").distinct()
     left = weights.join(t, "user_id", "left_semi")
-    long_pairs = _joined_pairs(weights, "line_id", left=left).select("user_id", "candidate_id")
+    long_pairs = joined_pairs(weights, "line_id", left=left).select("user_id", "candidate_id")
     local = _short_target_pairs(short, targets).select("user_id", "candidate_id")
     return local.unionByName(long_pairs).distinct()

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from friendmesh.operators.pairs import (
     LOCAL_LINE_ENTRIES,
     PAIR_BUDGET,
-    _joined_pairs,
-    _owner_weights,
+    joined_pairs,
+    owner_weights,
     drop_existing_friends,
     line_pair_counts,
     mutual_friend_scores,
@@ -120,9 +120,9 @@ def recommendation_reasons(adjacency: DataFrame, targets: DataFrame, pair_budget
     recommendations) and via_ids: the owners, ascending, whose lists hold
     both users.  Only candidates the target does not list appear.
     """
-    weights = _owner_weights(adjacency, pair_budget)
+    weights = owner_weights(adjacency, pair_budget)
     t = targets.select("user_id").distinct()
-    pairs = _joined_pairs(weights, "via_id", left=weights.join(t, "user_id", "left_semi"))
+    pairs = joined_pairs(weights, "via_id", left=weights.join(t, "user_id", "left_semi"))
     kept = drop_existing_friends(pairs, adjacency)
     return kept.groupBy("user_id", "candidate_id").agg(
         F.sum(F.col("u_entries") * F.col("c_entries")).alias("mutual_count"),
