@@ -61,9 +61,9 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = end
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """All words of the texts that ``offsets`` cuts out of ``data``."""
-    inside = IN_WORD[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = IN_WORD) -> Words:
+    """All words, runs of ``word_bytes``, of the texts that ``offsets`` cuts out of ``data``."""
+    inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     begins, ends = inside.copy(), inside.copy()
