@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from friendmesh.llm.labels import in_fold, labelled_sample
-from friendmesh.llm.words import LOWER, find_words, text_slices
+from friendmesh.llm.words import LOWER, TERM_BYTES, find_words, fold_accents, text_slices
 from friendmesh.plans.workspace import shared
 
 HELD_OUT = (4, 2)
@@ -36,11 +36,6 @@ imbécile crétin abruti connard ordure minable débile salaud
 idiota idiotas imbécil estúpido escoria basura payaso patético cabrón
 """.split()
 
-# Bytes that make up a term: letters and digits; every byte of a longer UTF-8 character is one.
-TERM_BYTES = np.zeros(256, bool)
-TERM_BYTES[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
-TERM_BYTES[128:] = True
-
 _QUOTES = re.compile('["“”„«»]')
 _REPORTED = re.compile(r"\b(?:said|says|called|calls|wrote|quote[ds]?|word|term|sagte|nannte|schrieb|dit|appelé|écrit|dijo|llamó|escribió)\b", re.I)
 _ADDRESSED = re.compile(r"\b(?:you|your|you're|du|dich|dein|ihr|tu|toi|vous|tú|usted|eres)\b", re.I)
@@ -76,7 +71,7 @@ class TermMatcher:
 def build_matcher(terms: Sequence[str], stems: bool = False) -> TermMatcher:
     """The matcher for ``terms``, or for words that begin with them if they are ``stems``.
 
-    Capital A to Z in texts count as small letters.
+    Capitals in texts count as small letters.
     """
     children: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
@@ -148,6 +143,7 @@ MEASURES = 12
 
 def toxicity_measures(matchers: Sequence[TermMatcher], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row for each text: what its abusive terms come to, by matcher, spelling and context."""
+    data = fold_accents(data)
     words = find_words(data, offsets, TERM_BYTES)
     out = np.zeros((len(offsets) - 1, MEASURES))
     for k, matcher in enumerate(matchers):

@@ -23,6 +23,11 @@ IN_WORD[list(SEPARATORS)] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
 
+# Letters and digits only; every byte of a longer UTF-8 character counts as a letter.
+TERM_BYTES = np.zeros(256, bool)
+TERM_BYTES[list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
+TERM_BYTES[128:] = True
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 _CODES = np.random.default_rng(20160101).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
@@ -45,6 +50,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def fold_accents(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with accented Latin capitals (À to Þ) turned into small letters."""
+    out = data.copy()
+    capital = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)
+    out[1:][capital] += 0x20
+    return out
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, UTF-8 bytes, offsets within them) of consecutive texts; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
