@@ -244,7 +244,9 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each component, the one with the smallest id; the columns stay.
 
-    Rows that repeat a kept id are copies too, and only one of them stays.
+    Repeated rows leave one.  Documents without an id stay if any of them does.
     """
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(kept["doc_id"]), "left_semi")
+    missing = F.lit(-(2**63))  # groups null ids, so that one shuffle serves the join and the removal of repeats
+    kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
+    keyed = docs.withColumn("_id", F.coalesce("doc_id", missing)).withColumn("_text", F.xxhash64("text"))
+    return keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)
