@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from friendmesh.llm.licence_texts import LICENCE_TEXTS, NOTICE_FORMS, NOTICE_NAMES
 
 # Every known text and notice holds one of these; a test keeps that true.
-CUE = "(?i)licen[sc]|permission|redistribution|unencumbered|warranty"
+CUE = "(?i)licen[sc]|(?:released|distributed|available) under|permission|redistribution|warranty"
 # Spellings that mean the same in a licence, as regular expression and replacement.
 EQUIVALENT = [
     ("sub[- ]licen[cs]e", "sublicense"),
@@ -46,7 +46,7 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """One row per licence found: the id, ``line`` and ``licence``.
 
     A document whose entire text is a known licence has ``line`` 0; a line
-    (from 1) that is a known notice on its own has its number.  Case,
+    (from 1) that is a known text or notice on its own has its number.  Case,
     punctuation, line breaks, copyright lines and equivalent spellings do not
     matter; any other difference does.  Null and empty texts hold none, other
     columns of ``docs`` are ignored, and repeated rows are reported for each.

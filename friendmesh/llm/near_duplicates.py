@@ -17,6 +17,8 @@ from friendmesh.plans.workspace import shared
 SHINGLE_WORDS = 5
 # Two documents link when 100 times their common shingles are at least this many times those of either.
 SIMILARITY = 80
+# Signatures for less than this similarity are so short that unrelated documents share them, too.
+CERTAIN = 90
 # Sizes of sets in one band differ by this factor at most.
 BAND_WIDTH = 1.2
 # Of so many parts in a section, signatures leave out one in turn.
@@ -121,7 +123,9 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, similarity: int) -> li
     return links
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, certain: int | None = None
+) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     Two documents link when the Jaccard similarity of their sets of word
@@ -131,6 +135,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     Repeated rows are linked like any copies.  A null id is kept and never is a
     component's name.
 
+    No link is lost.  ``certain`` may name a higher similarity, from which that
+    is so; weaker links are then found where the documents share a signature
+    nevertheless, as most do.  This keeps the work small if ``similarity`` is low.
+
     Equal sets are one class from the start, however many documents have them.
     Classes that share a signature form families, within which sets are compared
     in blocks, so that a large family is spread over many tasks.
@@ -149,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
         for batch in batches:
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 sets = {set_key(s): s for s in shingle_sets(find_words(data, offsets), end - begin, shingle_words) if len(s)}
-                marks, owner = signatures(list(sets.values()), similarity)
+                marks, owner = signatures(list(sets.values()), certain or similarity)
                 keys = np.array(list(sets), np.int64)[owner]
                 yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(keys)], ["signature", "key"])
 
@@ -247,6 +255,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows leave one.  Documents without an id stay if any of them does.
     """
     missing = F.lit(-(2**63))  # groups null ids, so that one shuffle serves the join and the removal of repeats
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
+    kept = near_duplicates(docs, certain=CERTAIN).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
     keyed = docs.withColumn("_id", F.coalesce("doc_id", missing)).withColumn("_text", F.xxhash64("text"))
     return keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)
