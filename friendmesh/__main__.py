@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m friendmesh <job> <tables_dir> [--out FOLDER] [--format parquet|text|show]
+    python -m friendmesh <job> <tables_dir> [--out FOLDER] [--set NAME=VALUE ...]
 
 ``tables_dir`` holds the raw inputs as Parquet tables.  The result is written
-as Parquet (default) or shown.  ``python -m friendmesh --list`` prints the jobs.
+as Parquet, or shown without ``--out``.  ``--set`` gives the job's own parameters, such as
+``--set user_a=3 --set user_b=5`` or ``--set as_of_year=2020``.  ``python -m friendmesh --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="folder for the result (Parquet); shown when absent")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job; whole numbers are read as such")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -40,8 +42,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    options = dict(item.split("=", 1) for item in args.set if "=" in item)
+    if len(options) < len(args.set) or not options.keys() <= inspect.signature(registry[args.job]).parameters.keys():
+        parser.error(f"{args.job} has no such parameter, or no value is given: {args.set}")
+    options = {name: int(value) if value.lstrip("-").isdigit() else value for name, value in options.items()}
     spark = SparkSession.builder.appName(f"friendmesh-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_dir)
+    result = registry[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

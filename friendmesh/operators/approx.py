@@ -5,14 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendmesh.operators.pairs import PAIR_BUDGET, owner_weights, drop_existing_friends, mutual_friend_scores
-from friendmesh.operators.spread import spread_join
+from friendmesh.operators.pairs import PAIR_BUDGET, mutual_friend_scores
 
 # Relative standard deviation of the HyperLogLog++ distinct-user estimate.
 DISTINCT_USERS_RSD = 0.005
-# Owners with more distinct friends than this are sampled on the candidate side.
-HUB_DEGREE = 1000
-SAMPLE_SEED = 17
 
 
 def approx_distinct_users(adjacency: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
@@ -34,39 +30,12 @@ def approx_candidate_list_sizes(adjacency: DataFrame, pair_budget: int = PAIR_BU
     )
 
 
-def approx_mutual_friend_scores(
-    adjacency: DataFrame,
-    hub_degree: int = HUB_DEGREE,
-    seed: int = SAMPLE_SEED,
-    pair_budget: int = PAIR_BUDGET,
-) -> DataFrame:
-    """user_id, candidate_id, approx_mutual_count: unbiased mutual-friend counts.
+def approx_mutual_friend_scores(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+    """user_id, candidate_id, approx_mutual_count for every non-friend candidate.
 
-    Owners with at most ``hub_degree`` distinct friends contribute exactly.
-    For a hub with d > hub_degree distinct friends, each friend is kept on
-    the candidate side with probability p = hub_degree / d (a deterministic
-    hash, so a retried task samples the same rows) and weighted by 1 / p.  A
-    hub then emits about ``d * hub_degree`` pair rows instead of ``d * d``;
-    every pair's expected estimate equals its exact count.
+    Repeated entries are multiplied, not paired one by one, and an owner's
+    long list is paired by many tasks.  The counts are therefore exact, and no
+    pair is missing however long the list that holds it.
     """
-    w = owner_weights(adjacency, pair_budget)
-    p = F.least(F.lit(1.0), F.lit(float(hub_degree)) / F.col("_distinct"))
-    u = F.pmod(F.xxhash64(F.lit(seed), "via_id", "user_id"), F.lit(1 << 31)).cast("double") / F.lit(float(1 << 31))
-    right = (
-        w.withColumn("_p", p)
-        .where(u < F.col("_p"))
-        .select(
-            "via_id",
-            F.col("user_id").alias("candidate_id"),
-            (F.col("entries") / F.col("_p")).alias("_c_weight"),
-            "_salts",
-        )
-    )
-    left = w.select("via_id", "user_id", F.col("entries").alias("_u_entries"), "_salts")
-    joined = spread_join(left, right, "via_id", "_salts", ["via_id", "user_id"])
-    est = (
-        joined.where(F.col("user_id") != F.col("candidate_id"))
-        .groupBy("user_id", "candidate_id")
-        .agg(F.sum(F.col("_u_entries") * F.col("_c_weight")).alias("approx_mutual_count"))
-    )
-    return drop_existing_friends(est, adjacency)
+    scores = mutual_friend_scores(adjacency, pair_budget)
+    return scores.select("user_id", "candidate_id", F.col("mutual_count").cast("double").alias("approx_mutual_count"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from friendmesh.operators.spread import spread_lookup
+
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
     """One row per list entry: line_id, position (from 1), user_id, friend_id."""
@@ -42,8 +44,12 @@ def distinct_edges(adjacency: DataFrame) -> DataFrame:
 
 def friends_of(adjacency: DataFrame, users: DataFrame) -> DataFrame:
     """For each user in ``users`` (column user_id): user_id, friend_id, entries."""
-    owned = adjacency.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    return friend_multiplicities(owned)
+    return friend_multiplicities(lines_of(adjacency, users))
+
+
+def lines_of(adjacency: DataFrame, users: DataFrame) -> DataFrame:
+    """The adjacency lines that one of ``users`` (column user_id) owns."""
+    return spread_lookup(adjacency, users.select("user_id").distinct(), "user_id", ["line_id"], "left_semi")
 
 
 def listed_by(adjacency: DataFrame) -> DataFrame:
@@ -118,8 +124,8 @@ def dangling_friend_ids(adjacency: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("friend_id")
         .agg(F.count("*").alias("entries"))
     )
-    owners = adjacency.select(F.col("user_id").alias("friend_id"))
-    profiled = profiles.select(F.col("user_id").alias("friend_id"))
+    owners = adjacency.select(F.col("user_id").alias("friend_id")).distinct()
+    profiled = profiles.select(F.col("user_id").alias("friend_id")).distinct()
     return listed.join(owners, "friend_id", "left_anti").join(
         profiled, "friend_id", "left_anti"
     )

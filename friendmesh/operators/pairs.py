@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendmesh.operators.graph import friend_multiplicities
-from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, with_group_size
+from friendmesh.operators.graph import friend_multiplicities, lines_of
+from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, spread_lookup, with_group_size
 
 
 def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
@@ -22,20 +22,7 @@ def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    m = with_group_size(m, "via_id", "_distinct")
-    return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
-
-
-def _line_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
-    """Per-line multiplicities: line_id, via_id, user_id, entries, _distinct, _salts."""
-    m = (
-        adjacency.select(
-            "line_id", F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id")
-        )
-        .groupBy("line_id", "via_id", "user_id")
-        .agg(F.count("*").alias("entries"))
-    )
-    m = with_group_size(m, "line_id", "_distinct")
+    m = with_group_size(m, "via_id", "_distinct", ["user_id"])
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
@@ -73,15 +60,6 @@ def _summed(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _symmetric_counts(weights: DataFrame, key: str) -> DataFrame:
-    """Pair counts for a symmetric pairing: count each unordered pair once, then mirror.
-
-    The count of (x, y) equals that of (y, x), so joining and aggregating
-    only x < y halves the heaviest part of the plan.
-    """
-    return _mirrored(_summed(joined_pairs(weights, key, lower_half=True)))
-
-
 def _mirrored(half: DataFrame) -> DataFrame:
     """Both orders of every counted x < y pair."""
     both = F.array(
@@ -99,7 +77,52 @@ def co_friend_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET)
     Each owner's lines are merged; n sums m(user) * m(candidate) over owners.
     Existing friendships are kept.
     """
-    return _symmetric_counts(owner_weights(adjacency, pair_budget), "via_id")
+    return _mirrored(_summed(_owner_half_pairs(adjacency, pair_budget)))
+
+
+def _owner_half_pairs(adjacency: DataFrame, pair_budget: int) -> DataFrame:
+    """user_id < candidate_id pairs under each owner.
+
+    The count of (x, y) equals that of (y, x), so joining and aggregating
+    only x < y halves the heaviest part of the plan.
+    """
+    return joined_pairs(owner_weights(adjacency, pair_budget), "via_id", lower_half=True)
+
+
+def open_pair_counts(half_pairs: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """user_id, candidate_id, n for co-listed pairs of which the user does not list the candidate.
+
+    ``half_pairs`` has each pair with the smaller id first.  Friendships join
+    the same aggregate as marks on the pair, one for each direction, and then
+    only the directions without a mark are given out.  So the pairs, by far the
+    most rows, are shuffled once.
+    """
+    listed = adjacency.select("user_id", F.explode("friends").alias("friend_id"))
+    smaller, larger = F.least("user_id", "friend_id"), F.greatest("user_id", "friend_id")
+    marks = listed.select(
+        smaller.alias("user_id"),
+        larger.alias("candidate_id"),
+        F.lit(0).cast("bigint").alias("n"),
+        (F.col("user_id") == smaller).alias("up"),
+        (F.col("user_id") == larger).alias("down"),
+    )
+    no = F.lit(False)
+    counted = half_pairs.select(
+        "user_id", "candidate_id", (F.col("u_entries") * F.col("c_entries")).alias("n"), no.alias("up"), no.alias("down")
+    )
+    both = (
+        counted.unionByName(marks)
+        .groupBy("user_id", "candidate_id")
+        .agg(F.sum("n").alias("n"), F.max("up").alias("up"), F.max("down").alias("down"))
+        .where("n > 0 and not (up and down)")
+    )
+    directions = F.array(
+        F.when(~F.col("up"), F.struct(F.col("user_id").alias("u"), F.col("candidate_id").alias("c"))),
+        F.when(~F.col("down"), F.struct(F.col("candidate_id").alias("u"), F.col("user_id").alias("c"))),
+    )
+    return both.select(F.explode(F.array_compact(directions)).alias("_p"), "n").select(
+        F.col("_p.u").alias("user_id"), F.col("_p.c").alias("candidate_id"), "n"
+    )
 
 
 def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -113,7 +136,7 @@ def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> Dat
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    m = with_group_size(m, "via_id", "_bag", weight="entries")
+    m = with_group_size(m, "via_id", "_bag", ["user_id"], weight="entries")
     m = m.withColumn("_salts", salt_count(F.col("_bag"), F.col("_bag"), pair_budget))
     left = m.select(
         "via_id", "user_id", "_salts", F.explode(F.sequence(F.lit(1), F.col("entries"))).alias("_k")
@@ -138,127 +161,91 @@ def drop_existing_friends(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 
 def mutual_friend_scores(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
-    """user_id, candidate_id, mutual_count for every non-friend candidate.
-
-    The count is taken before the anti join: both are keyed on the pair, so
-    the join reuses the aggregate's partitioning.
-    """
-    counts = co_friend_pair_counts(adjacency, pair_budget)
-    return drop_existing_friends(counts, adjacency).select(
-        "user_id", "candidate_id", F.col("n").alias("mutual_count")
-    )
+    """user_id, candidate_id, mutual_count for every non-friend candidate."""
+    return open_pair_counts(_owner_half_pairs(adjacency, pair_budget), adjacency).withColumnRenamed("n", "mutual_count")
 
 
-def target_pair_counts(
-    adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET
-) -> DataFrame:
-    """co_friend_pair_counts restricted to pairs whose user is a target.
+def target_joined_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+    """:func:`joined_pairs` under each owner, restricted to pairs whose user is a target.
 
-    Only owners listing a target contribute, and only their target entries
-    are paired, so the work scales with the targets' neighbourhoods.
+    Only the lines of owners who list a target go further, and an owner's
+    list is copied as often as its own targets call for, so the work scales
+    with the targets' neighbourhoods.
     """
-    weights = owner_weights(adjacency, pair_budget)
     t = targets.select("user_id").distinct()
-    left = weights.join(t, "user_id", "left_semi")
-    return _summed(joined_pairs(weights, "via_id", left=left))
+    entries = adjacency.select("line_id", F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id"))
+    owners = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").select(F.col("via_id").alias("user_id"))
+    weights = owner_weights(lines_of(adjacency, owners), pair_budget).drop("_salts")
+    listed = spread_lookup(weights, t, "user_id", ["via_id"], "left_semi")
+    listed = with_group_size(listed, "via_id", "_targets", ["user_id"])
+    left = listed.withColumn("_salts", salt_count(F.col("_targets"), F.col("_distinct"), pair_budget))
+    salts = left.groupBy("via_id").agg(F.max("_salts").alias("_salts"))
+    return joined_pairs(spread_lookup(weights, salts, "via_id", ["user_id"]), "via_id", left=left)
 
 
-# Lines with at most this many entries pair up inside their own row.
-LOCAL_LINE_ENTRIES = 256
+def target_pair_counts(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+    """co_friend_pair_counts restricted to pairs whose user is a target."""
+    return _summed(target_joined_pairs(adjacency, targets, pair_budget))
 
 
-def _local_half_pairs(lines: DataFrame) -> DataFrame:
-    """user_id < candidate_id pairs of entries of one row, one row per position pair.
+# Entries in a block of a line.
+BLOCK_ENTRIES = 256
 
-    Both explodes run in the task that reads the line, so short lines need no
-    shuffle before the partial aggregate.
-    """
-    first = lines.select("friends", F.posexplode("friends").alias("_i", "user_id"))
-    both = first.select("_i", "user_id", F.posexplode("friends").alias("_j", "candidate_id"))
-    return both.where((F.col("_i") != F.col("_j")) & (F.col("user_id") < F.col("candidate_id"))).select(
-        "user_id", "candidate_id", F.lit(1).cast("bigint").alias("u_entries"), F.lit(1).cast("bigint").alias("c_entries")
+
+def _line_blocks(adjacency: DataFrame, block_entries: int) -> DataFrame:
+    """Every line cut into blocks of its entries: line_id, via_id, friends (the whole), _block."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("friends"), F.lit(1)), F.lit(block_entries))
+    return adjacency.select(
+        "line_id",
+        F.col("user_id").alias("via_id"),
+        "friends",
+        F.explode(F.transform(starts, lambda i: F.slice("friends", i, block_entries))).alias("_block"),
     )
 
 
-def line_pair_counts(
-    adjacency: DataFrame, pair_budget: int = PAIR_BUDGET, local_entries: int = LOCAL_LINE_ENTRIES
-) -> DataFrame:
-    """Pair counts within single lines, never across an owner's lines.
+def line_half_pairs(adjacency: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """user_id < candidate_id pairs within single lines, a row for each two positions.
 
-    In each line every two positions with different ids add one to both
-    orders, i.e. m_line(x) * m_line(y) per line.  user_id, candidate_id, n.
-    Lines of at most ``local_entries`` entries pair inside their row; longer
-    lines go through the salted join so a hub line is spread over tasks.
+    A line is cut into blocks, and each two of them are dealt to a task of
+    their own, so that a hub's line is paired by many tasks.
     """
-    short = adjacency.where(F.size("friends") <= local_entries)
-    long = adjacency.where(F.size("friends") > local_entries)
-    long_pairs = joined_pairs(_line_weights(long, pair_budget), "line_id", lower_half=True).select(
-        "user_id", "candidate_id", "u_entries", "c_entries"
+    rows = _line_blocks(adjacency, block_entries)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("friends"), F.lit(1)), F.lit(block_entries))
+    blocks = rows.select("line_id", "_block", F.explode(F.transform(starts, lambda i: F.slice("friends", i, block_entries))).alias("_other"))
+    dealt = blocks.repartition("line_id", F.xxhash64("_block", "_other"))
+    one = F.lit(1).cast("bigint")
+    return (
+        dealt.select(F.explode("_block").alias("user_id"), "_other")
+        .select("user_id", F.explode("_other").alias("candidate_id"))
+        .where("user_id < candidate_id")
+        .select("user_id", "candidate_id", one.alias("u_entries"), one.alias("c_entries"))
     )
-    half = _summed(_local_half_pairs(short).unionByName(long_pairs))
-    return _mirrored(half)
-
 
-def _target_hits(lines: DataFrame, targets: DataFrame) -> DataFrame:
-    """(line_id, user_id) for every distinct target found in a line."""
-    t = targets.select("user_id").distinct()
-    entries = lines.select("line_id", F.explode("friends").alias("user_id"))
-    return entries.join(t, "user_id", "left_semi").distinct()
 
+def line_pair_counts(adjacency: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
+    """Pair counts within single lines, never across an owner's lines.
 
-def _short_target_pairs(short: DataFrame, targets: DataFrame) -> DataFrame:
-    """Raw co-listings of targets in short lines: line_id, via_id, user_id, candidate_id.
-
-    Each line holding a target is joined to its hits and its list exploded
-    in place, so no multiplicities or salting are needed.
+    In each line every two positions with different ids add one to both
+    orders, i.e. m_line(x) * m_line(y) per line.  user_id, candidate_id, n.
     """
-    hits = _target_hits(short, targets)
-    rows = hits.join(short.select("line_id", F.col("user_id").alias("via_id"), "friends"), "line_id")
-    return rows.select("line_id", "via_id", "user_id", F.explode("friends").alias("candidate_id")).where(
-        F.col("user_id") != F.col("candidate_id")
-    )
+    return _mirrored(_summed(line_half_pairs(adjacency, block_entries)))
 
 
-def target_line_pairs(
-    adjacency: DataFrame,
-    targets: DataFrame,
-    pair_budget: int = PAIR_BUDGET,
-    local_entries: int = LOCAL_LINE_ENTRIES,
-) -> DataFrame:
+def target_line_pairs(adjacency: DataFrame, targets: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Raw co-listings of targets within single lines.
 
     For each line, each distinct target t in it and each entry c != t (repeats
-    give repeated rows): line_id, via_id, user_id (= t), candidate_id.  Lines
-    longer than ``local_entries`` go through the salted join.
+    give repeated rows): line_id, via_id, user_id (= t), candidate_id.
     """
-    short = adjacency.where(F.size("friends") <= local_entries)
-    long = adjacency.where(F.size("friends") > local_entries)
-    weights = _line_weights(long, pair_budget)
     t = targets.select("user_id").distinct()
-    left = weights.join(t, "user_id", "left_semi")
-    long_pairs = joined_pairs(weights, "line_id", left=left).select(
-        "line_id",
-        "via_id",
-        "user_id",
-        F.explode(F.array_repeat(F.col("candidate_id"), F.col("c_entries").cast("int"))).alias(
-            "candidate_id"
-        ),
+    entries = adjacency.select("line_id", F.explode("friends").alias("user_id"))
+    hits = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").distinct()
+    rows = hits.join(_line_blocks(adjacency, block_entries).drop("friends"), "line_id")
+    return rows.select("line_id", "via_id", "user_id", F.explode("_block").alias("candidate_id")).where(
+        F.col("user_id") != F.col("candidate_id")
     )
-    return _short_target_pairs(short, targets).unionByName(long_pairs)
 
 
-def target_line_candidates(
-    adjacency: DataFrame,
-    targets: DataFrame,
-    pair_budget: int = PAIR_BUDGET,
-    local_entries: int = LOCAL_LINE_ENTRIES,
-) -> DataFrame:
+def target_line_candidates(adjacency: DataFrame, targets: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Distinct (user_id, candidate_id) co-listed in one line, user a target."""
-    short = adjacency.where(F.size("friends") <= local_entries)
-    long = adjacency.where(F.size("friends") > local_entries)
-    weights = _line_weights(long, pair_budget)
-    t = targets.select("user_id").distinct()
-    left = weights.join(t, "user_id", "left_semi")
-    long_pairs = joined_pairs(weights, "line_id", left=left).select("user_id", "candidate_id")
-    local = _short_target_pairs(short, targets).select("user_id", "candidate_id")
-    return local.unionByName(long_pairs).distinct()
+    return target_line_pairs(adjacency, targets, block_entries).select("user_id", "candidate_id").distinct()

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendmesh.operators.pairs import (
-    LOCAL_LINE_ENTRIES,
+    BLOCK_ENTRIES,
     PAIR_BUDGET,
-    joined_pairs,
-    owner_weights,
     drop_existing_friends,
-    line_pair_counts,
+    line_half_pairs,
     mutual_friend_scores,
+    open_pair_counts,
+    target_joined_pairs,
     target_line_candidates,
     target_pair_counts,
 )
@@ -75,16 +75,15 @@ def _with_empty_rows(ranked: DataFrame, users: DataFrame, list_col: str) -> Data
     )
 
 
-def recommend_friends_keep_empty(lenient_adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
+def recommend_friends_keep_empty(lenient_adjacency: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Line-local recommendations; users with no candidate get an empty list.
 
     Pairs form only within a line, never across an owner's lines.  Rows go to
     every owner of a non-empty line and every id in a list of two or more
     entries.
     """
-    counts = line_pair_counts(lenient_adjacency, pair_budget)
-    scores = drop_existing_friends(counts, lenient_adjacency).withColumnRenamed("n", "mutual_count")
-    ranked = ranked_candidates(scores)
+    scores = open_pair_counts(line_half_pairs(lenient_adjacency, block_entries), lenient_adjacency)
+    ranked = ranked_candidates(scores, "n")
     owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id")
     co_listed = lenient_adjacency.where(F.size("friends") >= 2).select(
         F.explode("friends").alias("user_id")
@@ -93,22 +92,17 @@ def recommend_friends_keep_empty(lenient_adjacency: DataFrame, pair_budget: int
     return _with_empty_rows(ranked, users, "recommendations")
 
 
-def candidates_for_users(
-    lenient_adjacency: DataFrame,
-    targets: DataFrame,
-    pair_budget: int = PAIR_BUDGET,
-    local_entries: int = LOCAL_LINE_ENTRIES,
-) -> DataFrame:
+def candidates_for_users(lenient_adjacency: DataFrame, targets: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Unranked distinct candidates for each target, from single lines.
 
     Rows go to targets that own a non-empty line or are co-listed with a
     different id; the list may be empty after removing the target's friends.
     """
     t = targets.select("user_id").distinct()
-    raw = target_line_candidates(lenient_adjacency, t, pair_budget, local_entries)
+    raw = target_line_candidates(lenient_adjacency, t, block_entries)
     kept = drop_existing_friends(raw, lenient_adjacency)
     ranked = kept.groupBy("user_id").agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
-    owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id").join(t, "user_id", "left_semi")
+    owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id").distinct().join(t, "user_id", "left_semi")
     users = owners.unionByName(raw.select("user_id")).distinct()
     return _with_empty_rows(ranked, users, "candidates")
 
@@ -120,10 +114,7 @@ def recommendation_reasons(adjacency: DataFrame, targets: DataFrame, pair_budget
     recommendations) and via_ids: the owners, ascending, whose lists hold
     both users.  Only candidates the target does not list appear.
     """
-    weights = owner_weights(adjacency, pair_budget)
-    t = targets.select("user_id").distinct()
-    pairs = joined_pairs(weights, "via_id", left=weights.join(t, "user_id", "left_semi"))
-    kept = drop_existing_friends(pairs, adjacency)
+    kept = drop_existing_friends(target_joined_pairs(adjacency, targets, pair_budget), adjacency)
     return kept.groupBy("user_id", "candidate_id").agg(
         F.sum(F.col("u_entries") * F.col("c_entries")).alias("mutual_count"),
         F.sort_array(F.collect_list("via_id")).alias("via_ids"),

@@ -47,12 +47,29 @@ def spread_join(
     return lft.join(rgt, [key, "_salt"]).drop("_salt")
 
 
-def with_group_size(df: DataFrame, key: str, name: str, weight: str | None = None) -> DataFrame:
+# Tasks that share the rows of any one key in a lookup.
+LOOKUP_SALTS = 16
+
+
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, by: list[str], how: str = "inner", salts: int = LOOKUP_SALTS
+) -> DataFrame:
+    """Join ``rows`` with ``table``, which has few rows for each ``key``.
+
+    A popular user may own or appear in a large share of ``rows``.  They are
+    dealt out by the columns ``by`` over ``salts`` tasks for each key, and
+    ``table`` is copied to all of them.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), F.lit(salts)).cast("int"))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def with_group_size(df: DataFrame, key: str, name: str, by: list[str], weight: str | None = None) -> DataFrame:
     """Add each ``key`` group's row count (or sum of ``weight``) as ``name``.
 
-    A partial aggregate joined back on the key, rather than a window: the
-    aggregate never gathers a group in one task, and adaptive execution can
-    split the join's partition of a key that holds a large share of rows.
+    A partial aggregate looked up by key, rather than a window, so no task
+    gathers a group; ``by`` tells a group's rows apart.
     """
     measure = F.count("*") if weight is None else F.sum(weight)
-    return df.join(df.groupBy(key).agg(measure.alias(name)), key)
+    return spread_lookup(df, df.groupBy(key).agg(measure.alias(name)), key, by)

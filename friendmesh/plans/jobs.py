@@ -10,6 +10,7 @@ checkpoint directory.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from friendmesh.sources import adjacency as adj
 from friendmesh.sources import profiles as prof
 from friendmesh.sources import requests as req
 from friendmesh.sources import tables
-from friendmesh.sources.sinks import read_text_folder, write_text_folder
+from friendmesh.sources.sinks import read_text_folder, require_new_folder, write_text_folder
 from friendmesh.sources.validation import load_validation_summary as _summary
 from friendmesh.plans.workspace import fresh_dir, materialize, shared
 
@@ -63,13 +64,26 @@ def _targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return req.all_targets(tables.target_lists(spark, tables_dir))
 
 
-def read_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid two-field adjacency lines: line_id, user_id, friends."""
+def _quarantine(rejected: DataFrame, quarantine_dir: str | None) -> None:
+    """Store what a job rejects, in a new folder of its own if none is named."""
+    rejected.write.mode("errorifexists").parquet(quarantine_dir or fresh_dir(rejected.sparkSession, "quarantine"))
+
+
+def read_adjacency(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid two-field adjacency lines: line_id, user_id, friends.
+
+    Lines whose ids do not parse are stored in ``quarantine_dir`` with the reason.
+    """
+    _quarantine(adjacency_line_quarantine(spark, tables_dir), quarantine_dir)
     return _adjacency(spark, tables_dir, reused=False)
 
 
-def read_adjacency_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adjacency lines keeping extra tab fields' lines: line_id, user_id, friends."""
+def read_adjacency_lenient(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Adjacency lines keeping extra tab fields' lines: line_id, user_id, friends.
+
+    Lines whose ids do not parse are stored in ``quarantine_dir`` with the reason.
+    """
+    _quarantine(adjacency_line_quarantine(spark, tables_dir), quarantine_dir)
     return _lenient(spark, tables_dir, reused=False)
 
 
@@ -83,11 +97,17 @@ def adjacency_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return adj.adjacency_line_quarantine(tables.friend_lines(spark, tables_dir))
 
 
-def read_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed profile rows by position."""
+def read_profiles(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed profile rows by position; lines without a usable id are stored in ``quarantine_dir``."""
+    _quarantine(profile_line_quarantine(spark, tables_dir), quarantine_dir)
     return _profiles(spark, tables_dir)
 
 
+def read_profiles_string_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile rows with ids as exact text."""
+    return prof.read_profiles_string_ids(tables.profile_lines(spark, tables_dir))
+
+
 def profile_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile lines whose id is missing or unparsable."""
     return prof.profile_line_quarantine(tables.profile_lines(spark, tables_dir))
@@ -189,6 +209,7 @@ def recommend_friends(spark: SparkSession, tables_dir: str, out_dir: str | None
     text is parsed once however many times the plan scans the graph.
     """
     out_dir = out_dir or fresh_dir(spark, "recommend_friends")
+    require_new_folder(spark, posixpath.join(out_dir, "text"))
     classified = shared(adj.classify_adjacency_lines(tables.friend_lines(spark, tables_dir)))
     classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
         "errorifexists"
@@ -201,7 +222,6 @@ def recommend_friends(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line")),
         posixpath.join(out_dir, "text"),
-        mode="errorifexists",
     )
     return result
 
@@ -213,7 +233,6 @@ def write_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | N
     write_text_folder(
         recs.select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line")),
         out_dir,
-        mode="errorifexists",
     )
     return read_text_folder(spark, out_dir)
 
@@ -228,13 +247,34 @@ def recommend_for_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommend_for_targets(_adjacency(spark, tables_dir), _targets(spark, tables_dir))
 
 
+def recommend_friends_for_pairs_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """recommend_for_targets as ``user<TAB>c1,c2`` lines, written and read back."""
+    lines = recommend_for_targets(spark, tables_dir).select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line"))
+    return _text_round_trip(spark, lines, _run_dir(spark, out_dir, "targets_text"))
+
+
+def recommend_friends_for_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """recommend_friends rows of users whose first line came with the latest export."""
+    lines = tables.friend_lines(spark, tables_dir)
+    latest = lines.agg(F.max("file_modified_at").alias("_latest"))
+    dated = _adjacency(spark, tables_dir, reused=False).join(lines.select("line_id", "file_modified_at"), "line_id")
+    first = dated.groupBy("user_id").agg(F.min("file_modified_at").alias("_first"))
+    new = first.join(latest, F.col("_first") == F.col("_latest")).select("user_id")
+    return recommend.recommend_for_targets(_adjacency(spark, tables_dir), new)
+
+
 def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every target and recommended candidate: the mutual count and the owners listing both."""
     return recommend.recommendation_reasons(_adjacency(spark, tables_dir), _targets(spark, tables_dir))
 
 
+def _run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A new folder for this run's files, inside ``out_dir`` if given; earlier runs stay beside it."""
+    return posixpath.join(out_dir, f"run-{uuid.uuid4().hex}") if out_dir else fresh_dir(spark, name)
+
+
 def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    write_text_folder(lines, path, mode="overwrite")
+    write_text_folder(lines, path)
     back = read_text_folder(spark, path)
     return back.select(F.split("line", "\t", 2).getItem(0).cast("bigint").alias("user_id"), "line")
 
@@ -242,21 +282,20 @@ def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
 def recommend_friends_keep_empty(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Line-local ranked recommendations with empty lists kept.
 
-    Writes ``user<TAB>c1, c2`` text to ``out_dir/text``, replacing it.
+    Writes ``user<TAB>c1, c2`` text into a new folder of this run in ``out_dir``.
     """
-    out_dir = out_dir or fresh_dir(spark, "recommend_keep_empty")
+    out_dir = _run_dir(spark, out_dir, "recommend_keep_empty")
     result = materialize(recommend.recommend_friends_keep_empty(_lenient(spark, tables_dir)), posixpath.join(out_dir, "result"))
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("recommendations"), ", ").alias("line")),
         posixpath.join(out_dir, "text"),
-        mode="overwrite",
     )
     return result
 
 
 def recommend_friends_keep_empty_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """recommend_friends_keep_empty as ``user<TAB>c1, c2`` lines, written and read back."""
-    out_dir = out_dir or fresh_dir(spark, "recommend_keep_empty_text")
+    out_dir = _run_dir(spark, out_dir, "recommend_keep_empty_text")
     recs = recommend.recommend_friends_keep_empty(_lenient(spark, tables_dir))
     lines = recs.select(tab_line(F.col("user_id"), F.col("recommendations"), ", ").alias("line"))
     return _text_round_trip(spark, lines, out_dir)
@@ -264,7 +303,7 @@ def recommend_friends_keep_empty_text(spark: SparkSession, tables_dir: str, out_
 
 def candidates_for_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unranked candidate sets for submitted targets; writes ``user<TAB>c1,c2`` text."""
-    out_dir = out_dir or fresh_dir(spark, "candidates_for_users")
+    out_dir = _run_dir(spark, out_dir, "candidates_for_users")
     result = materialize(
         recommend.candidates_for_users(_lenient(spark, tables_dir), _targets(spark, tables_dir)),
         posixpath.join(out_dir, "result"),
@@ -272,14 +311,13 @@ def candidates_for_users(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("candidates"), ",").alias("line")),
         posixpath.join(out_dir, "text"),
-        mode="overwrite",
     )
     return result
 
 
 def candidates_for_users_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """candidates_for_users as ``user<TAB>c1,c2`` lines, written and read back."""
-    out_dir = out_dir or fresh_dir(spark, "candidates_text")
+    out_dir = _run_dir(spark, out_dir, "candidates_text")
     c = recommend.candidates_for_users(_lenient(spark, tables_dir), _targets(spark, tables_dir))
     lines = c.select(tab_line(F.col("user_id"), F.col("candidates"), ",").alias("line"))
     return _text_round_trip(spark, lines, out_dir)
@@ -287,9 +325,10 @@ def candidates_for_users_text(spark: SparkSession, tables_dir: str, out_dir: str
 
 # ---------------------------------------------------------------- mutual friends
 
-def mutual_friends_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mutual friends of every valid requested pair."""
-    return mutual.mutual_friends_report(_adjacency(spark, tables_dir), _requests(spark, tables_dir))
+def mutual_friends_report(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Mutual friends of every valid requested pair; the others are stored in ``quarantine_dir``."""
+    _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
+    return mutual.mutual_friends_report(_adjacency(spark, tables_dir, reused=False), _requests(spark, tables_dir))
 
 
 def mutual_friends_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,10 +352,11 @@ def mutual_friends_report_string_ids(spark: SparkSession, tables_dir: str) -> Da
     return mutual.mutual_friends_string_ids(s, r)
 
 
-def mutual_friend_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Names and zips of each valid request's profiled mutual friends."""
+def mutual_friend_details(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Names and zips of each valid request's profiled mutual friends; the others are stored in ``quarantine_dir``."""
+    _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
     return mutual.mutual_friend_details(
-        _adjacency(spark, tables_dir), _profiles(spark, tables_dir), _requests(spark, tables_dir)
+        _adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), _requests(spark, tables_dir)
     )
 
 
@@ -336,17 +376,18 @@ def mutual_friend_details_text(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def mutual_friend_zips_for_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and zips of each valid request's profiled mutual friends."""
+def mutual_friend_zips_for_pairs(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Count and zips of each valid request's profiled mutual friends; the others are stored in ``quarantine_dir``."""
+    _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
     return mutual.mutual_friend_zips(
-        _adjacency(spark, tables_dir), _profiles(spark, tables_dir), _requests(spark, tables_dir)
+        _adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), _requests(spark, tables_dir)
     )
 
 
 def mutual_friend_zips(spark: SparkSession, tables_dir: str, user_a: int = FIXED_PAIR[0], user_b: int = FIXED_PAIR[1]) -> DataFrame:
     """Count and zips of the profiled mutual friends of one pair (default 0 and 1)."""
     pair = mutual.pair_request(spark, user_a, user_b)
-    z = mutual.mutual_friend_zips(_adjacency(spark, tables_dir), _profiles(spark, tables_dir), pair)
+    z = mutual.mutual_friend_zips(_adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), pair)
     return z.select("user_a", "user_b", "n_profiles", "zips")
 
 
@@ -445,15 +486,15 @@ def top_k_text(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFram
     return ages_ops.top_k_text(avg_friend_age_int(spark, tables_dir), k)
 
 
-def _profiles_and_ages(spark: SparkSession, tables_dir: str):
+def _profiles_and_ages(spark: SparkSession, tables_dir: str, as_of_year: int):
     """Profiles parsed once (they are read for ages and for addresses) and their ages."""
     p = _profiles(spark, tables_dir, reused=True)
-    return p, profile_ops.profile_ages(p, AS_OF_YEAR)
+    return p, profile_ops.profile_ages(p, as_of_year)
 
 
-def top_by_friend_age(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+def top_by_friend_age(spark: SparkSession, tables_dir: str, k: int = TOP_K, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Top k by mean friend age with name and address, listed by address descending."""
-    p, a = _profiles_and_ages(spark, tables_dir)
+    p, a = _profiles_and_ages(spark, tables_dir, as_of_year)
     averages = ages_ops.avg_friend_age(_adjacency(spark, tables_dir, reused=False), a)
     return ages_ops.top_by_friend_age(averages, p, k)
 
@@ -470,20 +511,20 @@ def top_by_friend_age_text(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     return t.select("position", line.alias("line"))
 
 
-def _top_by_int_age(spark: SparkSession, tables_dir: str, k: int, order: str) -> DataFrame:
-    p, a = _profiles_and_ages(spark, tables_dir)
+def _top_by_int_age(spark: SparkSession, tables_dir: str, k: int, order: str, as_of_year: int) -> DataFrame:
+    p, a = _profiles_and_ages(spark, tables_dir, as_of_year)
     averages = ages_ops.avg_friend_age_int(_adjacency(spark, tables_dir, reused=False), a)
     return ages_ops.top_by_friend_age_int(averages, p, k, order)
 
 
-def top_by_friend_age_int(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+def top_by_friend_age_int(spark: SparkSession, tables_dir: str, k: int = TOP_K, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Top k whole-number means compared as text, one row per profile row."""
-    return _top_by_int_age(spark, tables_dir, k, "text")
+    return _top_by_int_age(spark, tables_dir, k, "text", as_of_year)
 
 
-def top_by_friend_age_int_numeric(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+def top_by_friend_age_int_numeric(spark: SparkSession, tables_dir: str, k: int = TOP_K, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Top k whole-number means compared as numbers, one row per profile row."""
-    return _top_by_int_age(spark, tables_dir, k, "numeric")
+    return _top_by_int_age(spark, tables_dir, k, "numeric", as_of_year)
 
 
 def top_by_friend_age_int_text(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
@@ -510,5 +551,5 @@ def approx_candidate_list_sizes(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_mutual_friend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated mutual-friend counts, sampling pairs only through hub lists."""
+    """Mutual-friend counts as numbers with a fraction, for every pair that shares a list."""
     return approx_ops.approx_mutual_friend_scores(_adjacency(spark, tables_dir))

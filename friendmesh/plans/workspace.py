@@ -55,11 +55,7 @@ def shared(df: DataFrame) -> DataFrame:
     whose plan uses the parsed graph for both pairs and exclusions would parse
     the raw text once per branch.  A reliable checkpoint parses it once and
     cuts the lineage, so a lost executor recomputes from the stored rows.
-    Without a shared folder (a cluster session without
-    ``spark.checkpoint.dir``), the lazy plan is returned.
+    A cluster session must name that folder in ``spark.checkpoint.dir``.
     """
-    try:
-        work_root(df.sparkSession)
-    except RuntimeError:
-        return df
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)

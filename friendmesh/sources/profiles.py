@@ -8,10 +8,11 @@ other lines (headers, blanks, junk) are quarantined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendmesh.functions.ids import parse_long_id, split_dropping_trailing
+from friendmesh.sources.tables import text_lines
 
 PROFILE_FIELDS = [
     "name",
@@ -60,3 +61,24 @@ def profile_line_quarantine(profile_lines: DataFrame) -> DataFrame:
     return classify_profile_lines(profile_lines).where(
         F.col("user_id").isNull()
     ).select("line_id", "file_name", "line")
+
+
+def read_profiles_string_ids(profile_lines: DataFrame) -> DataFrame:
+    """Profile rows with ids as written, so 007 and 7 differ: line_id, user_id and the nine text fields.
+
+    Every line with a field gives a row, headers and junk included.
+    """
+    fields = profile_lines.select("line_id", split_dropping_trailing(F.col("line"), ",").alias("_f"))
+    return fields.where((F.size("_f") > 1) | (F.get("_f", F.lit(0)) != "")).select(
+        "line_id",
+        F.get("_f", F.lit(0)).alias("user_id"),
+        *[F.get("_f", F.lit(i + 1)).alias(name) for i, name in enumerate(PROFILE_FIELDS)],
+    )
+
+
+def load_profiles(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
+    """Profiles from text files at ``path``, with ``long`` or ``string`` ids."""
+    if id_type not in ("long", "string"):
+        raise ValueError("id_type must be 'long' or 'string'")
+    lines = text_lines(spark, path)
+    return read_profiles(lines) if id_type == "long" else read_profiles_string_ids(lines)

@@ -73,13 +73,13 @@ def test_raw_pairs(spark, budget):
 def test_line_local_jobs(spark, budget):
     rows = random_rows(4)
     adj = adjacency_df(spark, rows)
-    keep = {r.user_id: r.recommendations for r in recommend.recommend_friends_keep_empty(adj, budget).collect()}
+    keep = {r.user_id: r.recommendations for r in recommend.recommend_friends_keep_empty(adj, min(budget, 256)).collect()}
     assert keep == bf.keep_empty(rows)
     targets = {0, 2, 4, 17, 99, 500}
     t_df = spark.createDataFrame([(t,) for t in targets], "user_id bigint")
-    cand = {r.user_id: r.candidates for r in recommend.candidates_for_users(adj, t_df, budget).collect()}
+    cand = {r.user_id: r.candidates for r in recommend.candidates_for_users(adj, t_df, min(budget, 256)).collect()}
     assert cand == bf.candidates(rows, targets)
-    raw = pairs.target_line_pairs(adj, t_df, budget).groupBy("line_id", "via_id", "user_id", "candidate_id").count()
+    raw = pairs.target_line_pairs(adj, t_df, min(budget, 256)).groupBy("line_id", "via_id", "user_id", "candidate_id").count()
     assert {(r.line_id, r.via_id, r.user_id, r.candidate_id): r["count"] for r in raw.collect()} == dict(
         bf.target_pairs(rows, targets)
     )
@@ -136,11 +136,11 @@ def test_repartitioning_changes_nothing(spark):
     assert a == b
 
 
-@pytest.mark.parametrize("local_entries", [0, 3, 256])
-def test_line_pair_counts_short_and_long_lines(spark, local_entries):
+@pytest.mark.parametrize("block_entries", [1, 3, 256])
+def test_line_pair_counts_short_and_long_lines(spark, block_entries):
     rows = random_rows(9, hub_entries=60)
     adj = adjacency_df(spark, rows)
-    got = {(r.user_id, r.candidate_id): r.n for r in pairs.line_pair_counts(adj, 3, local_entries).collect()}
+    got = {(r.user_id, r.candidate_id): r.n for r in pairs.line_pair_counts(adj, block_entries).collect()}
     expected = {}
     for _, _, fs in rows:
         for i, x in enumerate(fs):
@@ -150,15 +150,15 @@ def test_line_pair_counts_short_and_long_lines(spark, local_entries):
     assert got == expected
 
 
-@pytest.mark.parametrize("local_entries", [0, 4, 256])
-def test_target_jobs_short_and_long_lines(spark, local_entries):
+@pytest.mark.parametrize("block_entries", [1, 4, 256])
+def test_target_jobs_short_and_long_lines(spark, block_entries):
     rows = random_rows(10, hub_entries=60)
     adj = adjacency_df(spark, rows)
     targets = {0, 1, 3, 5, 99, 700}
     t_df = spark.createDataFrame([(t,) for t in targets], "user_id bigint")
-    cand = {r.user_id: r.candidates for r in recommend.candidates_for_users(adj, t_df, 3, local_entries).collect()}
+    cand = {r.user_id: r.candidates for r in recommend.candidates_for_users(adj, t_df, block_entries).collect()}
     assert cand == bf.candidates(rows, targets)
-    raw = pairs.target_line_pairs(adj, t_df, 3, local_entries).groupBy("line_id", "via_id", "user_id", "candidate_id").count()
+    raw = pairs.target_line_pairs(adj, t_df, block_entries).groupBy("line_id", "via_id", "user_id", "candidate_id").count()
     assert {(r.line_id, r.via_id, r.user_id, r.candidate_id): r["count"] for r in raw.collect()} == dict(
         bf.target_pairs(rows, targets)
     )

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from friendmesh.operators import approx
 from tests import bruteforce as bf
 from tests.test_bruteforce import adjacency_df, random_rows
@@ -18,25 +16,12 @@ def hub_rows(seed=11, n=400, hub=300):
     return rows
 
 
-def test_scores_are_exact_without_hubs(spark):
-    rows = random_rows(12)
-    got = {(r.user_id, r.candidate_id): r.approx_mutual_count
-           for r in approx.approx_mutual_friend_scores(adjacency_df(spark, rows), hub_degree=10_000).collect()}
+def test_no_pair_of_a_long_list_is_lost(spark):
+    rows = hub_rows(n=1500, hub=1200)
+    got = {(r.user_id, r.candidate_id): r.approx_mutual_count for r in approx.approx_mutual_friend_scores(adjacency_df(spark, rows)).collect()}
     assert got == {k: float(v) for k, v in bf.scores(rows).items()}
 
 
-def test_hub_sampling_is_unbiased_in_aggregate(spark):
-    rows = hub_rows()
-    exact = bf.scores(rows)
-    adj = adjacency_df(spark, rows)
-    totals = []
-    for seed in range(4):
-        est = approx.approx_mutual_friend_scores(adj, hub_degree=60, seed=seed)
-        totals.append(sum(r.approx_mutual_count for r in est.collect()))
-    mean = sum(totals) / len(totals)
-    assert mean == pytest.approx(sum(exact.values()), rel=0.05)
-
-
 def test_distinct_users_and_list_sizes(spark):
     rows = hub_rows(seed=13)
     adj = adjacency_df(spark, rows)

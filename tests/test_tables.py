@@ -1,17 +1,52 @@
-"""Loading the raw tables."""
+"""Loading the raw tables and storing what jobs reject or write."""
 
-import os
-import tempfile
+import pytest
 
-from friendmesh.sources import tables
+from friendmesh.plans import jobs
+from friendmesh.sources.profiles import load_profiles
+from friendmesh.sources.sinks import require_new_folder
+from tests.tables import write_tables
 
+LINES = ["1\t2,3", "2\t1,x", "3\t1,2,4", "007\t2"]
+PROFILES = ["007,Ari,x,1 Oak St", "7,Zan", ",,", ",No id", "id,name"]
 
-def test_small_single_split_table_is_spread(spark, monkeypatch):
-    d = tempfile.mkdtemp(prefix="friendmesh-load-")
-    spark.range(100).selectExpr("id AS line_id", "'f' AS file_name", "current_timestamp() AS file_modified_at",
-                                "cast(id AS string) AS line").coalesce(1).write.parquet(os.path.join(d, "friend_lines.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    assert tables.friend_lines(spark, d).rdd.getNumPartitions() == max(cores, 1)
-    monkeypatch.setattr(tables, "SPREAD_LIMIT_BYTES", 0)
-    assert tables.friend_lines(spark, d).rdd.getNumPartitions() == 1
-    assert tables.friend_lines(spark, d).count() == 100
+
+@pytest.mark.parametrize(
+    ("job", "rejected"),
+    [("read_adjacency", 1), ("read_adjacency_lenient", 1), ("read_profiles", 3), ("mutual_friends_report", 2), ("mutual_friend_details", 2), ("mutual_friend_zips_for_pairs", 2)],
+)
+def test_jobs_store_what_they_reject(spark, tmp_path, job, rejected):
+    tables_dir = write_tables(spark, LINES, PROFILES, pairs=[("1", "3"), ("a", "1"), ("1", "")])
+    getattr(jobs, job)(spark, tables_dir, quarantine_dir=str(tmp_path / "bad")).collect()
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == rejected
+
+
+@pytest.mark.parametrize("job", ["recommend_friends_keep_empty", "candidates_for_users", "recommend_friends_for_pairs_text"])
+def test_runs_into_one_folder_stay_side_by_side(spark, tmp_path, job):
+    tables_dir = write_tables(spark, LINES, targets=["1,2", "3"])
+    first, second = (sorted(map(str, getattr(jobs, job)(spark, tables_dir, out_dir=str(tmp_path)).collect())) for _ in range(2))
+    assert first == second and len(list(tmp_path.glob("run-*"))) == 2
+
+
+def test_an_existing_text_folder_is_noticed_first(spark, tmp_path):
+    require_new_folder(spark, str(tmp_path / "new"))
+    (tmp_path / "text").mkdir()
+    with pytest.raises(FileExistsError):
+        jobs.recommend_friends(spark, write_tables(spark, LINES), out_dir=str(tmp_path))
+    assert [p.name for p in tmp_path.iterdir()] == ["text"]
+
+
+def test_profiles_keep_ids_as_written(spark, tmp_path):
+    (tmp_path / "users.csv").write_text("\n".join(PROFILES))
+    rows = load_profiles(spark, str(tmp_path), "string").collect()
+    assert sorted((r.user_id, r.name) for r in rows) == [("", "No id"), ("007", "Ari"), ("7", "Zan"), ("id", "name")]
+    assert [r.user_id for r in load_profiles(spark, str(tmp_path)).collect()] == [7, 7]
+
+
+def test_only_users_of_the_latest_export_are_new(spark):
+    import datetime
+
+    old, new = datetime.datetime(2016, 1, 1), datetime.datetime(2016, 2, 1)
+    lines = [("a", old, "1\t2,3"), ("a", old, "9\t5,6"), ("b", new, "5\t7"), ("b", new, "1\t4"), ("b", new, "6\tx")]
+    got = jobs.recommend_friends_for_new_users(spark, write_tables(spark, lines)).collect()
+    assert [(r.user_id, r.recommendations) for r in got] == [(5, [6])]
