@@ -132,7 +132,7 @@ def _gradients(w: dict[str, np.ndarray], x: np.ndarray, first: np.ndarray, y: np
     return {
         "A": x.T @ da, "a": da.sum(0), "V": f["h"].T @ dt, "U": f["h"].T @ dg,
         "w": (f["t"] * f["g"]).T @ de, "c": f["z"].T @ dp, "b": dp.sum(keepdims=True),
-    }
+    }
 
 
 def fit_attention(
@@ -150,7 +150,7 @@ def fit_attention(
         "A": rng.normal(0, 0.3, (passages.shape[1], hidden)), "a": np.zeros(hidden),
         "V": rng.normal(0, 0.3, (hidden, gates)), "U": rng.normal(0, 0.3, (hidden, gates)), "w": rng.normal(0, 0.3, gates),
         "c": np.zeros(hidden), "b": np.array([np.log(share / (1 - share))]),
-    }
+    }
     if len(np.unique(labels)) == 2:
         x = ((passages - mean) / scale).astype(np.float64)
         m = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}

@@ -65,7 +65,10 @@ def test_url_rules_and_aliases(spark):
 def edited(spark):
     """Texts with copies that differ in more and more words, made up for the test."""
     rng = random.Random(4)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+
+    def word():
+        return "".join(rng.choice("abcdefgh") for _ in range(5))
+
     rows = []
     for length in (1, 3, 4, 12, 40, 150, 700):
         base = [word() for _ in range(length)]
@@ -124,8 +127,10 @@ def test_one_document_of_each_group_stays(edited, spark):
 
 def test_leaks_are_found_wherever_they_stand(spark):
     rng = random.Random(8)
-    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(4))
-    prose = lambda n: " ".join(word() for _ in range(n))
+
+    def prose(n):
+        return " ".join("".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(n))
+
     items = [(i, prose(rng.randint(8, 60))) for i in range(300)] + [(300, prose(200)), (301, "too short"), (302, None), (None, prose(20))]
     rows = [(i, prose(rng.randint(0, 300)) + " " + items[i][1].upper().replace(" ", ", ") + "! " + prose(i)) for i in range(301)]
     rows += [(1000 + i, prose(200)) for i in range(100)] + [(2000, None), (2001, ""), (2002, "too short"), (None, items[7][1])]

@@ -92,7 +92,7 @@ def test_chats_are_rendered_in_turn(spark):
     rows = [
         (1, 1, "assistant", "hello"), (1, 0, "Human", "hi"), (1, 2, "user", "more"), (1, 3, "user", "and more"), (1, 3, "user", "and more"),
         (2, 0, None, None), (3, None, "system", "be kind"), (None, 0, "user", "lost"),
-    ]
+    ]
     got = {r.conv_id: r for r in format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert got.keys() == {1, 2, 3}
     assert got[1].text == "<|user|>\nhi\n<|assistant|>\nhello\n<|user|>\nmore\nand more\n<|assistant|>\n\n"
