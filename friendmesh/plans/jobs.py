@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from friendmesh.functions.text import tab_line
 from friendmesh.operators import ages as ages_ops
 from friendmesh.operators import approx as approx_ops
-from friendmesh.operators import graph, mutual, pairs, profiles as profile_ops, recommend
+from friendmesh.operators import backtest, graph, mutual, network, pairs, profiles as profile_ops, recommend
 from friendmesh.sources import adjacency as adj
 from friendmesh.sources import profiles as prof
 from friendmesh.sources import requests as req
@@ -32,6 +32,8 @@ AS_OF_YEAR = 2016
 TOP_K = 20
 # The pair the original zip-code report was fixed to.
 FIXED_PAIR = (0, 1)
+# Recommendations are tested on what the exports from this moment on bring.
+BACKTEST_FROM = "2016-06-01 00:00:00"
 
 
 # ---------------------------------------------------------------- inputs
@@ -268,6 +270,14 @@ def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.recommendation_reasons(_adjacency(spark, tables_dir), _targets(spark, tables_dir))
 
 
+def backtest_recommendations(spark: SparkSession, tables_dir: str, since: str = BACKTEST_FROM) -> DataFrame:
+    """How many friends gained in exports since a date were recommended before it, per user."""
+    lines = tables.friend_lines(spark, tables_dir)
+    is_past = F.coalesce(F.col("file_modified_at") < F.lit(since), F.lit(False))
+    past, later = (shared(adj.read_adjacency(lines.where(part))) for part in (is_past, ~is_past))
+    return backtest.backtest_recommendations(past, later)
+
+
 def _run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """A new folder for this run's files, inside ``out_dir`` if given; earlier runs stay beside it."""
     return posixpath.join(out_dir, f"run-{uuid.uuid4().hex}") if out_dir else fresh_dir(spark, name)
@@ -416,6 +426,23 @@ def mutual_friends_of_friend_pairs(spark: SparkSession, tables_dir: str) -> Data
     return mutual.mutual_friends_of_friend_pairs(_adjacency(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- the whole network
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Steps in the shortest chain of friends between the users of every valid request."""
+    return network.degrees_of_separation(_adjacency(spark, tables_dir, reused=False), _requests(spark, tables_dir))
+
+
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of every user: people who share many friends."""
+    return network.friend_communities(_adjacency(spark, tables_dir))
+
+
+def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's share of influence, which counts for more when it comes from influential users."""
+    return network.user_influence(_adjacency(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- profiles and ages
 
 def profile_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
