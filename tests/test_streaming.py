@@ -11,6 +11,7 @@ from friendmesh.sources.profiles import profile_rows, read_profiles
 from friendmesh.streaming import jobs as stream_jobs
 from friendmesh.streaming.profiles import stream_latest_profiles, upsert_latest_profiles
 from friendmesh.streaming.refresh import refresh_recommendations
+from friendmesh.streaming.reports import run_mutual_friends_report
 from friendmesh.streaming.snapshots import SnapshotTable
 from tests.tables import BASE_TS, write_tables
 
@@ -184,3 +185,36 @@ def test_change_log_replays_to_the_stored_table(spark, scratch):
         else:
             mirror.pop(r.user_id, None)
     assert sorted(mirror.items()) == as_sorted(store.read())
+
+
+REQUESTS = "request_id bigint, user_a string, user_b string, requested_at timestamp"
+
+
+def test_mutual_friends_report_follows_lines_and_requests(spark, scratch):
+    lines, asked, state, ck = (os.path.join(scratch, name) for name in ("lines", "requests", "state", "ck"))
+    first = [(1, "0", "2", BASE_TS), (2, " 2", "0", BASE_TS), (3, "x", "1", BASE_TS), (4, "3", "0", BASE_TS), (5, "0", "2", BASE_TS)]
+    second = [(6, "1", "2", BASE_TS), (7, "77", "1", BASE_TS), (8, "4", "", BASE_TS)]
+    os.makedirs(lines)
+    spark.createDataFrame(first, REQUESTS).coalesce(1).write.parquet(os.path.join(asked, "first"))
+    store = run_mutual_friends_report(spark, lines, asked, state, ck)  # requests land before any line
+    assert {r.request_id: r.mutual_friends for r in store.read().collect()} == {1: [], 2: [], 4: [], 5: []}
+    nxt = land(spark, lines, EXPORTS[:2])
+    run_mutual_friends_report(spark, lines, asked, state, ck)
+    spark.createDataFrame(second, REQUESTS).coalesce(1).write.parquet(os.path.join(asked, "second"))
+    land(spark, lines, EXPORTS[2:], start_id=nxt)
+    store = run_mutual_friends_report(spark, lines, asked, state, ck)
+    got = {r.request_id: r.mutual_friends for r in store.read().collect()}
+    # 0 lists 1 2 3; 1 lists 0 2 3; 2 lists 0 1 4 5; 3 lists 0 (its other line has an empty entry)
+    assert got == {1: [1], 2: [1], 4: [], 5: [1], 6: [0], 7: []}
+    assert sorted((r.request_id, r.user_a, r.user_b) for r in store.quarantine().collect()) == [(3, "x", "1"), (8, "4", "")]
+
+
+def test_avg_friend_age_resumes(spark, scratch):
+    landing, table, ck = (os.path.join(scratch, name) for name in ("landing", "table", "ck"))
+    ages = spark.createDataFrame([(u, 10 * u) for u in range(1, 6)], "user_id bigint, age int")
+    nxt = land(spark, landing, EXPORTS[:2])
+    stream_jobs.run_avg_friend_age(spark, landing, ages, table, ck)
+    land(spark, landing, EXPORTS[2:], start_id=nxt)
+    got = {r.user_id: (r.avg_age, r.n_ages) for r in stream_jobs.run_avg_friend_age(spark, landing, ages, table, ck).collect()}
+    # 0 lists 1 2 3 twice; 1 lists 2 and, later, 3; 2 lists 1 4 and, after the restart, 5; user 0 has no age
+    assert {u: got[u] for u in (0, 1, 2, 4, 5)} == {0: (20.0, 6), 1: (25.0, 2), 2: (100 / 3, 3), 4: (35.0, 2), 5: (40.0, 1)}
