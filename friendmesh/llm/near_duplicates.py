@@ -1,4 +1,8 @@
-"""Near duplicates: documents whose sets of word n-grams are similar, by partition-and-enumerate signatures."""
+"""Near duplicates: documents whose sets of word n-grams are similar.
+
+Candidates share a partition-and-enumerate signature or, where the similarity
+asked for is too low for these, one of their rarer n-grams.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from friendmesh.llm.components import connected_components
@@ -17,8 +21,8 @@ from friendmesh.plans.workspace import shared
 SHINGLE_WORDS = 5
 # Two documents link when 100 times their common shingles are at least this many times those of either.
 SIMILARITY = 80
-# Signatures for less than this similarity are so short that unrelated documents share them, too.
-CERTAIN = 90
+# Partition signatures for less than this similarity are so short that unrelated documents share them, too.
+PARTITION_SIMILARITY = 90
 # Sizes of sets in one band differ by this factor at most.
 BAND_WIDTH = 1.2
 # Of so many parts in a section, signatures leave out one in turn.
@@ -84,6 +88,34 @@ def signatures(sets: list[np.ndarray], similarity: int) -> tuple[np.ndarray, np.
     return marked.ravel().astype(np.int64), np.repeat(owner[job], PARTS)
 
 
+def counted_shingles(shingles: np.ndarray, similarity: int) -> tuple[np.ndarray, int]:
+    """The shingles by which a set meets similar ones, and how many of them, the most frequent, it may do without.
+
+    A similar set lacks at most ``lacking`` of the shingles.  So among any
+    more than that it has one, and if both sets rank theirs alike, the first
+    that they share has at most ``lacking`` before it in either.  Half of all
+    possible shingles are enough for this; a set with too few of that half
+    takes all it has and gives up none.
+    """
+    lacking = len(shingles) - -(-len(shingles) * similarity // 100)
+    half = shingles[shingles < np.uint64(1 << 63)]
+    return (half, len(half) - lacking - 1) if len(half) > lacking else (shingles, 0)
+
+
+def _rare_shingles(counted: DataFrame) -> DataFrame:
+    """``signature, key`` of the shingles that sets share with others, without each set's ``spare`` most frequent ones."""
+    by_frequency = Window.partitionBy("key").orderBy(F.desc("sets"), "signature")
+    return (
+        counted.repartition("signature")
+        .distinct()  # copies of a text have the same rows
+        .withColumn("sets", F.count("*").over(Window.partitionBy("signature")))
+        .where("sets > 1")
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where("place > spare")
+        .select("signature", "key")
+    )
+
+
 def linked_sets(sets: list[np.ndarray], side: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that join sets as similar as ``similarity``; sets of one ``side`` are compared with those of the other.
 
@@ -123,9 +155,7 @@ def linked_sets(sets: list[np.ndarray], side: np.ndarray, similarity: int) -> li
     return links
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY, certain: int | None = None
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
     Two documents link when the Jaccard similarity of their sets of word
@@ -135,9 +165,8 @@ def near_duplicates(
     Repeated rows are linked like any copies.  A null id is kept and never is a
     component's name.
 
-    No link is lost.  ``certain`` may name a higher similarity, from which that
-    is so; weaker links are then found where the documents share a signature
-    nevertheless, as most do.  This keeps the work small if ``similarity`` is low.
+    No link is lost.  From ``PARTITION_SIMILARITY`` on, similar sets are found by
+    partition signatures, below it by the rarer of their shingles.
 
     Equal sets are one class from the start, however many documents have them.
     Classes that share a signature form families, within which sets are compared
@@ -157,12 +186,25 @@ def near_duplicates(
         for batch in batches:
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 sets = {set_key(s): s for s in shingle_sets(find_words(data, offsets), end - begin, shingle_words) if len(s)}
-                marks, owner = signatures(list(sets.values()), certain or similarity)
+                marks, owner = signatures(list(sets.values()), similarity)
                 keys = np.array(list(sets), np.int64)[owner]
                 yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(keys)], ["signature", "key"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, offsets in text_slices(batch.column("text")):
+                sets = {set_key(s): s for s in shingle_sets(find_words(data, offsets), end - begin, shingle_words) if len(s)}
+                if sets:
+                    found, spare = zip(*(counted_shingles(s, similarity) for s in sets.values()), strict=True)
+                    held = [len(f) for f in found]
+                    columns = [np.concatenate(found).astype(np.int64), np.repeat(list(sets), held), np.repeat(np.array(spare, np.int32), held)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "key", "spare"])
+
     described = shared(docs.mapInArrow(describe, "doc_id long, n_shingles long, key long"))
-    signed = docs.select("text").mapInArrow(sign, "signature long, key long")
+    if similarity >= PARTITION_SIMILARITY:
+        signed = docs.select("text").mapInArrow(sign, "signature long, key long")
+    else:
+        signed = _rare_shingles(docs.select("text").mapInArrow(count, "signature long, key long, spare int"))
     links = signed.repartition("signature").sortWithinPartitions("signature", "key").mapInArrow(_join_bucket, "key long, other long")
     families = shared(connected_components(links).withColumnRenamed("component", "family"))
     matches = _compare_families(docs, described, families, shingle_words, similarity)
@@ -255,6 +297,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows leave one.  Documents without an id stay if any of them does.
     """
     missing = F.lit(-(2**63))  # groups null ids, so that one shuffle serves the join and the removal of repeats
-    kept = near_duplicates(docs, certain=CERTAIN).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
+    kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
     keyed = docs.withColumn("_id", F.coalesce("doc_id", missing)).withColumn("_text", F.xxhash64("text"))
     return keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)

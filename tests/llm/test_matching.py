@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from friendmesh.llm import licence_texts
 from friendmesh.llm.decontamination import benchmark_leaks, without_leaks
 from friendmesh.llm.licences import CUE, known_digests, scan_licences
-from friendmesh.llm.near_duplicates import near_duplicates, without_near_duplicates
+from friendmesh.llm.near_duplicates import near_duplicates, signatures, without_near_duplicates
 from friendmesh.llm.urls import Rule, judge_pages
 
 
@@ -101,7 +102,29 @@ def by_brute_force(rows, words, percent):
     return sorted((str(row[0]), len(sets[i]), str(names[root(i)])) for i, row in enumerate(rows))
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80), (1, 60)])
+@pytest.mark.parametrize("percent", [60, 80, 90, 97])
+def test_similar_sets_share_a_partition_signature(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in (1, 2, 5, 9, 30, 200, 1500):
+        base = rng.integers(0, 2**64, size, np.uint64, endpoint=False)
+        for _ in range(12):
+            lost, new = rng.integers(0, size * (100 - percent) // 100 + 1, 2)
+            sets.append(np.unique(np.concatenate((base[lost:], rng.integers(0, 2**64, new, np.uint64, endpoint=False)))))
+            rng.shuffle(base)
+    marks, owner = signatures(sets, percent)
+    held = [set(marks[owner == i].tolist()) for i in range(len(sets))]
+    similar = 0
+    for i, a in enumerate(sets):
+        for j in range(i):
+            common = len(np.intersect1d(a, sets[j]))
+            if 100 * common >= percent * (len(a) + len(sets[j]) - common):
+                similar += 1
+                assert held[i] & held[j]
+    assert similar > 100
+
+
+@pytest.mark.parametrize(("words", "percent"), [(3, 90), (1, 95), (5, 80), (1, 60)])
 def test_near_duplicates_lose_no_link(edited, words, percent):
     docs, rows = edited
     got = near_duplicates(docs, words, percent).collect()
@@ -120,8 +143,7 @@ def test_one_document_of_each_group_stays(edited, spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    fewest, most = ({name for _, _, name in by_brute_force(rows, 5, percent)} for percent in (80, 90))
-    assert fewest <= set(map(str, ids)) <= most and len(ids) == len(set(ids))
+    assert {name for _, _, name in by_brute_force(rows, 5, 80)} == set(map(str, ids)) and len(ids) == len(set(ids))
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
