@@ -79,8 +79,8 @@ def mix_sources(
 
     Each source is cut into ``BLOCKS`` blocks by a hash of document id and
     text.  A source's target is met by whole passes over its blocks and then by
-    its first blocks; the one document that the target falls into is taken up
-    to that word.  Blocks go to shards by :func:`split_quotas`.
+    its first blocks; of the one document that the target falls into, the words
+    up to there are counted.  Blocks go to shards by :func:`split_quotas`.
 
     Null or empty texts have no words, and null is a source of its own.
     Repeated rows count as documents of their own.  A rerun gives the same mix.
@@ -141,14 +141,13 @@ def _deal_blocks(
 
 
 def mixed_documents(mix: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The texts of a mix: a document appears once for each pass that takes it.
+    """The documents of a mix: each appears, whole, once for each pass that takes it.
 
-    Where a source's target ends inside a document, its text ends with that word.
+    The document that a source's target falls into is taken if that lands
+    nearer the target than leaving it out.
     """
-    leading = F.expr("array_join(slice(regexp_extract_all(text, '[\\\\x20\\\\x09-\\\\x0D]*[^\\\\x20\\\\x09-\\\\x0D]+', 0), 1, int(words)), '')")
-    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(leading)
-    drawn = mix.withColumn("_draw", F.explode(F.filter("draws", lambda draw: draw["words"] > 0)))
-    return drawn.withColumn("words", F.col("_draw.words")).withColumn("text", text).select(*columns)
+    drawn = F.filter("draws", lambda draw: (draw["words"] > 0) & (2 * draw["words"] >= F.col("size")))
+    return mix.withColumn("_draw", F.explode(drawn)).select(*columns)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,10 +47,28 @@ def test_mix_meets_its_targets(spark):
         assert sum(r.size for r in own) == own[0].source_size
         assert sum(r.taken for r in own) == round(own[0].target)
     assert sum(r.taken for r in rows) == pytest.approx(1.5 * sum(r.size for r in rows), abs=8)
+    assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mixed_documents_are_whole_and_nearest_the_target(spark):
+    long = [(i, " ".join(f"w{i}" for _ in range(100 + i)), None, f"site{i // 2}", 0, "x") for i in range(1000, 1040)]
+    docs = corpus(spark)
+    docs = docs.unionByName(spark.createDataFrame(long, docs.schema))
+    mix = mix_sources(docs)
     drawn = mixed_documents(mix, docs.columns)
     assert drawn.columns == docs.columns
-    assert drawn.agg(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(r.taken for r in rows)
-    assert mix_sources(docs.limit(0)).count() == 0
+    texts = {r.text for r in docs.collect()}
+    words = {}
+    for r in drawn.collect():
+        assert r.text in texts
+        words[r.source] = words.get(r.source, 0) + len(r.text.split())
+    partial = 0
+    for source, own in itertools.groupby(sorted(mix.collect(), key=lambda r: str(r.source)), key=lambda r: r.source):
+        own = list(own)
+        cut = [(d.words, r.size) for r in own for d in r.draws if 0 < d.words < r.size]
+        partial += len(cut)
+        assert abs(words.get(source, 0) - round(own[0].target)) == sum(min(taken, size - taken) for taken, size in cut)
+    assert partial > 10
 
 
 def test_shards_hold_equal_bytes_and_slots_have_no_gaps(spark):
