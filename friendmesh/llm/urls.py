@@ -77,7 +77,7 @@ def page_address(url: Column) -> Column:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """Addresses that a page names as its own: canonical links and redirects in its html."""
+    """Addresses ``a, b`` of pages and what they name as their own, by canonical link or redirect; ``url`` is b's in full."""
     tag = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
     refresh = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
     scheme, host = F.regexp_extract("url", r"(?s)^(.*?)://", 1), url_host(F.col("url"))
@@ -93,7 +93,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
         pages.where(F.col("html").rlike("(?i)canonical|refresh"))
         .select("url", F.explode(F.array(F.regexp_extract("html", tag, 1), F.regexp_extract("html", refresh, 1))).alias("_target"))
         .where(target != "")
-        .select(page_address(F.col("url")).alias("a"), page_address(full).alias("b"))
+        .select(page_address(F.col("url")).alias("a"), page_address(full).alias("b"), full.alias("url"))
         .where("a is not null and b is not null")
     )
 
@@ -104,8 +104,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A page with a matching rule gets the rule's verdict.  Any other page
     follows its aliases, that is all pages joined to it by equal addresses,
     redirects or canonical links, however long the chain: it is blocked if a
-    rule blocks one of them and none is expressly allowed.  What is left is
-    allowed.  Null urls and urls without ``://`` have an empty host and path
+    rule blocks one of them and none is expressly allowed.  Aliases count
+    whether or not they are rows of ``pages``.  What is left is allowed.  Null urls and urls without ``://`` have an empty host and path
     and no aliases.  Repeated rows stay; other columns are ignored.
     """
     url = F.col("url")
@@ -115,14 +115,21 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         url_path(url).alias("path"),
         page_address(url).alias("_address"),
     ).withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    members = connected_components(alias_links(pages)).select(F.col("node").alias("_address"), "component")
-    placed = shared(
-        judged.join(members, "_address", "left").withColumn("_page", F.coalesce("component", "_address")).drop("component", "_address")
-    )
+    links = shared(alias_links(pages))
+    members = connected_components(links.select("a", "b")).select(F.col("node").alias("_address"), "component")
+
+    def with_page(rows: DataFrame) -> DataFrame:
+        return rows.join(members, "_address", "left").withColumn("_page", F.coalesce("component", "_address")).drop("component", "_address")
+
+    placed = shared(with_page(judged))
+    targets = links.select(F.col("b").alias("_address"), matching_rule(url_host(url), url_path(url), rules).alias("_rule"))
+    named = with_page(targets.where("_rule is not null").select("_address", F.col("_rule.allow").alias("_allow")).distinct())
     blocked = (
         placed.where("_rule is not null and _page is not null")
+        .select("_page", F.col("_rule.allow").alias("_allow"))
+        .unionByName(named.select("_page", "_allow"))
         .groupBy("_page")
-        .agg(F.bool_or(F.col("_rule.allow")).alias("_allowed"))
+        .agg(F.bool_or("_allow").alias("_allowed"))
         .where("not _allowed")
     )
     return placed.join(blocked, "_page", "left").select(

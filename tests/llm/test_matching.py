@@ -62,6 +62,22 @@ def test_url_rules_and_aliases(spark):
     assert (by[6].path, by[8].host, by[9].host, by[9].path) == ("", "", "", "")
 
 
+def test_aliases_count_that_are_no_pages_themselves(spark):
+    rules = [Rule("block", "bad.com", "/"), Rule("allow", "bad.com", "/ok")]
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://mirror.net/a", link.format("http://www.bad.com/gone")),
+        (2, "http://second.net/a", '<meta http-equiv="refresh" content="0; url=http://mirror.net/a">'),
+        (3, "http://third.net/", link.format("http://bad.com/x")),
+        (4, "http://third.net/", link.format("http://bad.com/ok/x")),
+        (5, "http://fourth.net/", link.format("http://fine.org/")),
+        (6, "http://bad.com/page", link.format("http://bad.com/ok/y")),
+    ]
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "block"}
+    assert len(got) == len(rows)
+
+
 @pytest.fixture(scope="module")
 def edited(spark):
     """Texts with copies that differ in more and more words, made up for the test."""
