@@ -1,5 +1,8 @@
 """Wording of common licences, and of the one-line notices that name them."""
 
+import re
+from importlib import resources
+
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -81,6 +84,32 @@ LICENCE_TEXTS = {
     "Apache-2.0": _APACHE_NOTICE,
 }
 
+# What ends the terms of a long licence; advice on how to apply it may follow.
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+# Copies of the older GNU licences differ in the address of the Free Software Foundation.
+_FSF_ADDRESS = r"51\s+Franklin\s+St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+_FSF_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of the licences in ``licence_files``, in each form that copies take.
+
+    A text may end with its terms or with the advice that follows them.
+    """
+    found = set()
+    for file in resources.files("friendmesh.llm").joinpath("licence_files").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(_TERMS_END)
+        for form in (text, terms, terms + end):
+            found |= {(file.name.removesuffix(".txt"), re.sub(_FSF_ADDRESS, address, form)) for address in _FSF_ADDRESSES}
+            found.add((file.name.removesuffix(".txt"), form))
+    return sorted(found)
+
+
 # How one-line notices put a licence's name.
 NOTICE_FORMS = [
     "Licensed under {}.",

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendmesh.llm.licence_texts import LICENCE_TEXTS, NOTICE_FORMS, NOTICE_NAMES
+from friendmesh.llm.licence_texts import LICENCE_TEXTS, NOTICE_FORMS, NOTICE_NAMES, long_texts
 
 # Every known text and notice holds one of these; a test keeps that true.
 CUE = "(?i)licen[sc]|(?:released|distributed|available) under|permission|redistribution|warranty"
@@ -34,15 +34,19 @@ def canonical_text(text: Column) -> Column:
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
-def known_digests(spark: SparkSession) -> DataFrame:
-    """``digest, licence`` of the built-in licence texts and one-line notices."""
-    rows = [(name, text) for name, text in LICENCE_TEXTS.items()]
+def known_digests(spark: SparkSession, further: DataFrame | None = None) -> DataFrame:
+    """``digest, licence`` of the built-in licence texts and one-line notices, and of ``further`` (licence, text)."""
+    rows = [*LICENCE_TEXTS.items(), *long_texts()]
     rows += [(name, form.format(full)) for name, fulls in NOTICE_NAMES.items() for full in fulls for form in NOTICE_FORMS]
     texts = spark.createDataFrame(rows, "licence string, text string")
+    if further is not None:
+        texts = texts.unionByName(further.select("licence", "text").where(canonical_text(F.col("text")) != ""))
     return texts.groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
 
-def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def scan_licences(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", further: DataFrame | None = None
+) -> DataFrame:
     """One row per licence found: the id, ``line`` and ``licence``.
 
     A document whose entire text is a known licence has ``line`` 0; a line
@@ -50,21 +54,24 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     punctuation, line breaks, copyright lines and equivalent spellings do not
     matter; any other difference does.  Null and empty texts hold none, other
     columns of ``docs`` are ignored, and repeated rows are reported for each.
-    The digests of known texts are a fixed short list, so they are broadcast.
+    ``further`` (licence, text) adds texts to the built-in ones.  The digests
+    of built-in texts are a fixed short list, so they are broadcast.
     """
+    cue = CUE if further is None else r"[\p{L}\p{N}]"
     text = F.col("_text")
     lines = F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("piece"))),
-        lambda piece: piece["piece"].rlike(CUE),
+        lambda piece: piece["piece"].rlike(cue),
     )
     whole = F.array(F.struct(F.lit(0).alias("line"), text.alias("piece")))
     pieces = (
         docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
-        .where(text.rlike(CUE))
+        .where(text.rlike(cue))
         .select("_id", F.inline(F.when(F.instr(text, "\n") > 0, F.concat(whole, lines)).otherwise(whole)))
         .select("_id", "line", F.sha2(canonical_text(F.col("piece")), 256).alias("digest"))
     )
-    found = pieces.join(F.broadcast(known_digests(docs.sparkSession)), "digest")
+    known = known_digests(docs.sparkSession, further)
+    found = pieces.join(F.broadcast(known) if further is None else known, "digest")
     return found.select(F.col("_id").alias(id_column), "line", "licence")
 
 

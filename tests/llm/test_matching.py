@@ -1,6 +1,7 @@
 """Licences, urls, benchmark leaks and near duplicates."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from friendmesh.llm.urls import Rule, judge_pages
 
 
 def test_every_known_text_holds_a_cue(spark):
-    texts = list(licence_texts.LICENCE_TEXTS.values())
+    texts = [*licence_texts.LICENCE_TEXTS.values(), *(text for _, text in licence_texts.long_texts())]
     texts += [form.format(name) for names in licence_texts.NOTICE_NAMES.values() for name in names for form in licence_texts.NOTICE_FORMS]
     assert spark.createDataFrame([(t,) for t in texts], "t string").where(f"not t rlike '{CUE}'").count() == 0
     assert known_digests(spark).groupBy("digest").count().where("count > 1").count() == 0
@@ -36,6 +37,20 @@ def test_licences_are_found_whatever_their_layout(spark):
     assert scan_licences(docs.limit(0)).count() == 0
 
 
+def test_long_licences_and_further_texts_are_found(spark):
+    folder = Path(licence_texts.__file__).parent / "licence_files"
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    rows = [(name, (folder / f"{name}.txt").read_text("utf-8").replace("\n", "\r\n")) for name in names]
+    rows.append(("short", rows[3][1].partition("END OF TERMS")[0]))
+    rows.append(("own", "Do as you\nlike."))  # a licence made up for the test
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    whole = {(name, name) for name in names} | {("short", "GPL-3.0")}
+    assert {(r.doc_id, r.licence) for r in scan_licences(docs).where("line = 0").collect()} == whole
+    further = spark.createDataFrame([("Own-1.0", "DO AS YOU LIKE")], "licence string, text string")
+    got = scan_licences(docs, further=further).where("line = 0").collect()
+    assert {(r.doc_id, r.licence) for r in got} == whole | {("own", "Own-1.0")}
+
+
 def test_url_rules_and_aliases(spark):
     rules = [Rule("block", "bad.com", "/"), Rule("allow", "bad.com", "/ok"), Rule("allow", "good.org", "/")]
     link = '<html><head><LINK href="{}" rel=canonical></head>'
