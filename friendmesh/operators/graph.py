@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from friendmesh.operators.spread import spread_lookup
 
 
 def friend_edges(adjacency: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def friends_of(adjacency: DataFrame, users: DataFrame) -> DataFrame:
 
 def lines_of(adjacency: DataFrame, users: DataFrame) -> DataFrame:
     """The adjacency lines that one of ``users`` (column user_id) owns."""
-    return spread_lookup(adjacency, users.select("user_id").distinct(), "user_id", ["line_id"], "left_semi")
+    return adjacency.join(users.select("user_id").distinct(), "user_id", "left_semi").select(*adjacency.columns)
 
 
 def listed_by(adjacency: DataFrame) -> DataFrame:
@@ -64,6 +63,15 @@ def listed_by(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def listed_by_rows(adjacency: DataFrame) -> DataFrame:
+    """Reverse adjacency with a row for each listed id and owner: user_id (the listed id), owner_id, entries.
+
+    A popular id has as many rows as owners, which any number of tasks may hold.
+    """
+    m = friend_multiplicities(adjacency).where(F.col("user_id") != F.col("friend_id"))
+    return m.select(F.col("friend_id").alias("user_id"), F.col("user_id").alias("owner_id"), "entries")
+
+
 def asymmetric_edges(adjacency: DataFrame) -> DataFrame:
     """Distinct one-way edges (user_id, friend_id): friend_id never lists user_id back."""
     d = distinct_edges(adjacency).where(F.col("user_id") != F.col("friend_id"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendmesh.operators.graph import friend_multiplicities, lines_of
-from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, spread_lookup, with_group_size
+from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, with_group_size
+from friendmesh.plans.workspace import shared
 
 
 def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
@@ -22,7 +23,7 @@ def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    m = with_group_size(m, "via_id", "_distinct", ["user_id"])
+    m = with_group_size(m, "via_id", "_distinct")
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
@@ -136,7 +137,7 @@ def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> Dat
     m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
         "friend_id", "user_id"
     )
-    m = with_group_size(m, "via_id", "_bag", ["user_id"], weight="entries")
+    m = m.join(m.groupBy("via_id").agg(F.sum("entries").alias("_bag")), "via_id")
     m = m.withColumn("_salts", salt_count(F.col("_bag"), F.col("_bag"), pair_budget))
     left = m.select(
         "via_id", "user_id", "_salts", F.explode(F.sequence(F.lit(1), F.col("entries"))).alias("_k")
@@ -168,19 +169,21 @@ def mutual_friend_scores(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -
 def target_joined_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """:func:`joined_pairs` under each owner, restricted to pairs whose user is a target.
 
-    Only the lines of owners who list a target go further, and an owner's
-    list is copied as often as its own targets call for, so the work scales
-    with the targets' neighbourhoods.
+    Only the lines of owners who list a target go further.  Their merged lists
+    are stored once, as both sides of the join read them.  An owner's list
+    is copied as often as its own targets call for, so the work scales with the
+    targets' neighbourhoods.
     """
-    t = targets.select("user_id").distinct()
-    entries = adjacency.select("line_id", F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id"))
-    owners = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").select(F.col("via_id").alias("user_id"))
-    weights = owner_weights(lines_of(adjacency, owners), pair_budget).drop("_salts")
-    listed = spread_lookup(weights, t, "user_id", ["via_id"], "left_semi")
-    listed = with_group_size(listed, "via_id", "_targets", ["user_id"])
-    left = listed.withColumn("_salts", salt_count(F.col("_targets"), F.col("_distinct"), pair_budget))
-    salts = left.groupBy("via_id").agg(F.max("_salts").alias("_salts"))
-    return joined_pairs(spread_lookup(weights, salts, "via_id", ["user_id"]), "via_id", left=left)
+    t = targets.select("user_id").distinct().withColumn("_target", F.lit(True))
+    entries = adjacency.select(F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id"))
+    owners = entries.join(t, "user_id", "left_semi").select(F.col("via_id").alias("user_id"))
+    m = friend_multiplicities(lines_of(adjacency, owners)).toDF("via_id", "user_id", "entries")
+    listed = shared(m.join(t, "user_id", "left"))
+    salts = salt_count(F.count("_target"), F.count("*"), pair_budget).alias("_salts")
+    # Few owners need more than one task, so that this is mostly an empty table.
+    spread = listed.groupBy("via_id").agg(salts).where("_salts > 1")
+    weights = listed.join(spread, "via_id", "left").fillna(1, ["_salts"])
+    return joined_pairs(weights, "via_id", left=weights.where("_target"))
 
 
 def target_pair_counts(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -239,8 +242,10 @@ def target_line_pairs(adjacency: DataFrame, targets: DataFrame, block_entries: i
     """
     t = targets.select("user_id").distinct()
     entries = adjacency.select("line_id", F.explode("friends").alias("user_id"))
-    hits = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").distinct()
-    rows = hits.join(_line_blocks(adjacency, block_entries).drop("friends"), "line_id")
+    hits = entries.join(t, "user_id", "left_semi").distinct()
+    # Lines without a target are not cut into blocks.
+    lines = adjacency.join(hits.select("line_id").distinct(), "line_id", "left_semi")
+    rows = hits.join(_line_blocks(lines, block_entries).drop("friends"), "line_id")
     return rows.select("line_id", "via_id", "user_id", F.explode("_block").alias("candidate_id")).where(
         F.col("user_id") != F.col("candidate_id")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from friendmesh.functions.ids import split_dropping_trailing
@@ -94,3 +94,23 @@ def latest_profiles(profile_rows: DataFrame) -> DataFrame:
         .agg(F.max_by(payload, order).alias("_p"))
         .select("user_id", "_p.*")
     )
+
+
+def profile_history(profile_rows: DataFrame) -> DataFrame:
+    """Every version of each user's profile: user_id, version (from 1), valid_from, valid_to and the fields.
+
+    ``profile_rows`` carries file_modified_at.  Of a user's rows from one moment the
+    highest line_id counts.  A row that repeats all fields of the one before starts
+    no version.  valid_to is when the next version starts, null for the current one.
+    """
+    fields = [c for c in PROFILE_COLUMNS if c not in ("line_id", "user_id")]
+    moments = profile_rows.groupBy("user_id", "file_modified_at").agg(F.max_by(F.struct(*fields), "line_id").alias("_fields"))
+    in_time = Window.partitionBy("user_id").orderBy("file_modified_at")
+    changed = moments.withColumn("_before", F.lag("_fields").over(in_time)).where(~F.col("_fields").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "user_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("file_modified_at").alias("valid_from"),
+        F.lead("file_modified_at").over(in_time).alias("valid_to"),
+        "_fields.*",
+    )

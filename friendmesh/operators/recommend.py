@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from friendmesh.operators.graph import lines_of
 from friendmesh.operators.pairs import (
     BLOCK_ENTRIES,
     PAIR_BUDGET,
@@ -64,7 +65,7 @@ def recommend_friends_top(adjacency: DataFrame, n: int = 10, pair_budget: int =
 def recommend_for_targets(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """recommend_friends rows of the target users only, computed from their neighbourhoods."""
     counts = target_pair_counts(adjacency, targets, pair_budget)
-    scores = drop_existing_friends(counts, adjacency).withColumnRenamed("n", "mutual_count")
+    scores = drop_existing_friends(counts, lines_of(adjacency, targets)).withColumnRenamed("n", "mutual_count")
     return ranked_candidates(scores)
 
 
@@ -100,7 +101,7 @@ def candidates_for_users(lenient_adjacency: DataFrame, targets: DataFrame, block
     """
     t = targets.select("user_id").distinct()
     raw = target_line_candidates(lenient_adjacency, t, block_entries)
-    kept = drop_existing_friends(raw, lenient_adjacency)
+    kept = drop_existing_friends(raw, lines_of(lenient_adjacency, t))
     ranked = kept.groupBy("user_id").agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
     owners = lenient_adjacency.where(F.size("friends") > 0).select("user_id").distinct().join(t, "user_id", "left_semi")
     users = owners.unionByName(raw.select("user_id")).distinct()
@@ -114,7 +115,7 @@ def recommendation_reasons(adjacency: DataFrame, targets: DataFrame, pair_budget
     recommendations) and via_ids: the owners, ascending, whose lists hold
     both users.  Only candidates the target does not list appear.
     """
-    kept = drop_existing_friends(target_joined_pairs(adjacency, targets, pair_budget), adjacency)
+    kept = drop_existing_friends(target_joined_pairs(adjacency, targets, pair_budget), lines_of(adjacency, targets))
     return kept.groupBy("user_id", "candidate_id").agg(
         F.sum(F.col("u_entries") * F.col("c_entries")).alias("mutual_count"),
         F.sort_array(F.collect_list("via_id")).alias("via_ids"),

@@ -47,29 +47,41 @@ def spread_join(
     return lft.join(rgt, [key, "_salt"]).drop("_salt")
 
 
-# Tasks that share the rows of any one key in a lookup.
-LOOKUP_SALTS = 16
+# Rows of one key that a lookup leaves to one task.
+HEAVY_ROWS = 1 << 20
+# Keys that may be spread.  Beyond these, a key has less than a thousandth of all rows.
+MOST_HEAVY = 1000
+
+
+def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The keys with more than ``heavy_rows`` rows, and the tasks to spread each over: key, _tasks."""
+    counts = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > heavy_rows)
+    return counts.orderBy(F.desc("_rows"), key).limit(MOST_HEAVY).select(key, F.ceil(F.col("_rows") / heavy_rows).alias("_tasks"))
 
 
 def spread_lookup(
-    rows: DataFrame, table: DataFrame, key: str, by: list[str], how: str = "inner", salts: int = LOOKUP_SALTS
+    rows: DataFrame, table: DataFrame, key: str, by: list[str], how: str = "inner", heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
     """Join ``rows`` with ``table``, which has few rows for each ``key``.
 
-    A popular user may own or appear in a large share of ``rows``.  They are
-    dealt out by the columns ``by`` over ``salts`` tasks for each key, and
-    ``table`` is copied to all of them.
+    A popular user may own or appear in a large share of ``rows``.  Such keys are
+    found first, by counting.  Their rows are dealt out by the columns ``by``, and
+    only their part of ``table`` is copied to the tasks that share them; all other
+    rows of both sides are sent once.  ``rows`` is read twice, so a caller with
+    a long plan stores it first.  The heavy keys are at most ``MOST_HEAVY`` and
+    are broadcast.
     """
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*by), F.lit(salts)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    heavy = F.broadcast(heavy_keys(rows, key, heavy_rows))
+    tasks = F.coalesce("_tasks", F.lit(1))
+    dealt = rows.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*by), tasks)).drop("_tasks")
+    copies = table.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1))).drop("_tasks")
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def with_group_size(df: DataFrame, key: str, name: str, by: list[str], weight: str | None = None) -> DataFrame:
-    """Add each ``key`` group's row count (or sum of ``weight``) as ``name``.
+def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add each ``key`` group's row count as ``name``.
 
-    A partial aggregate looked up by key, rather than a window, so no task
-    gathers a group; ``by`` tells a group's rows apart.
+    A partial aggregate joined by key, rather than a window, so no task has to
+    gather a group; adaptive execution splits the rows of a very common key.
     """
-    measure = F.count("*") if weight is None else F.sum(weight)
-    return spread_lookup(df, df.groupBy(key).agg(measure.alias(name)), key, by)
+    return df.join(df.groupBy(key).agg(F.count("*").alias(name)), key)

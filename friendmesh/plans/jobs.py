@@ -10,7 +10,7 @@ checkpoint directory.
 from __future__ import annotations
 
 import posixpath
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from friendmesh.functions.text import tab_line
 from friendmesh.operators import ages as ages_ops
 from friendmesh.operators import approx as approx_ops
-from friendmesh.operators import backtest, graph, mutual, network, pairs, profiles as profile_ops, recommend
+from friendmesh.operators import backtest, erasure, graph, growth, mutual, network, pairs, profiles as profile_ops, ranking, recommend
 from friendmesh.sources import adjacency as adj
 from friendmesh.sources import profiles as prof
 from friendmesh.sources import requests as req
 from friendmesh.sources import tables
-from friendmesh.sources.sinks import read_text_folder, require_new_folder, write_text_folder
+from friendmesh.sources.intake import store_adjacency, store_profiles
+from friendmesh.sources.sinks import read_text_folder, replace_text_folder, require_new_folder, write_text_folder
+from friendmesh.sources.text_exports import tables_from_text
 from friendmesh.sources.validation import load_validation_summary as _summary
 from friendmesh.plans.workspace import fresh_dir, materialize, shared
 
@@ -71,22 +73,22 @@ def _quarantine(rejected: DataFrame, quarantine_dir: str | None) -> None:
     rejected.write.mode("errorifexists").parquet(quarantine_dir or fresh_dir(rejected.sparkSession, "quarantine"))
 
 
-def read_adjacency(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def read_adjacency(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Valid two-field adjacency lines: line_id, user_id, friends.
 
-    Lines whose ids do not parse are stored in ``quarantine_dir`` with the reason.
+    They are stored in the new folder ``store_dir``, and lines whose ids do not parse
+    beside them, with the reason.
     """
-    _quarantine(adjacency_line_quarantine(spark, tables_dir), quarantine_dir)
-    return _adjacency(spark, tables_dir, reused=False)
+    return store_adjacency(tables.friend_lines(spark, tables_dir), store_dir or fresh_dir(spark, "adjacency"))[0]
 
 
-def read_adjacency_lenient(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def read_adjacency_lenient(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Adjacency lines keeping extra tab fields' lines: line_id, user_id, friends.
 
-    Lines whose ids do not parse are stored in ``quarantine_dir`` with the reason.
+    They are stored in the new folder ``store_dir``, and lines whose ids do not parse
+    beside them, with the reason.
     """
-    _quarantine(adjacency_line_quarantine(spark, tables_dir), quarantine_dir)
-    return _lenient(spark, tables_dir, reused=False)
+    return store_adjacency(tables.friend_lines(spark, tables_dir), store_dir or fresh_dir(spark, "adjacency"), "ignore")[0]
 
 
 def read_adjacency_string_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,10 +101,9 @@ def adjacency_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return adj.adjacency_line_quarantine(tables.friend_lines(spark, tables_dir))
 
 
-def read_profiles(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Typed profile rows by position; lines without a usable id are stored in ``quarantine_dir``."""
-    _quarantine(profile_line_quarantine(spark, tables_dir), quarantine_dir)
-    return _profiles(spark, tables_dir)
+def read_profiles(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed profile rows by position, stored in the new folder ``store_dir`` beside the lines without a usable id."""
+    return store_profiles(tables.profile_lines(spark, tables_dir), store_dir or fresh_dir(spark, "profiles"))[0]
 
 
 def read_profiles_string_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +175,11 @@ def listed_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.listed_by(_adjacency(spark, tables_dir, reused=False))
 
 
+def listed_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reverse adjacency with a row for each listed id and owner."""
+    return graph.listed_by_rows(_adjacency(spark, tables_dir, reused=False))
+
+
 def asymmetric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-way friendships."""
     return graph.asymmetric_edges(_adjacency(spark, tables_dir))
@@ -204,22 +210,14 @@ def user_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_friends(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranked recommendations for every user with a candidate.
 
-    Writes, under ``out_dir``: ``adjacency`` and ``quarantine`` (the accepted
-    and the rejected lines, parsed once), ``result`` (Parquet) and ``text``
-    (``user<TAB>c1,c2`` lines; fails if it exists).  Returns the stored
-    result.  The recommendation plan reads the stored adjacency, so the raw
-    text is parsed once however many times the plan scans the graph.
+    Writes, under ``out_dir``: ``adjacency`` (accepted and rejected lines, apart),
+    ``result`` (Parquet) and ``text`` (``user<TAB>c1,c2`` lines; fails if it exists).
+    Returns the stored result.  The recommendation plan reads the stored adjacency, so
+    the raw text is parsed once however many times the plan scans the graph.
     """
     out_dir = out_dir or fresh_dir(spark, "recommend_friends")
     require_new_folder(spark, posixpath.join(out_dir, "text"))
-    classified = shared(adj.classify_adjacency_lines(tables.friend_lines(spark, tables_dir)))
-    classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason").write.mode(
-        "errorifexists"
-    ).parquet(posixpath.join(out_dir, "quarantine"))
-    accepted = materialize(
-        classified.where((F.col("n_fields") == 2) & F.col("reason").isNull()).select("line_id", "user_id", "friends"),
-        posixpath.join(out_dir, "adjacency"),
-    )
+    accepted, _ = store_adjacency(tables.friend_lines(spark, tables_dir), posixpath.join(out_dir, "adjacency"))
     result = materialize(recommend.recommend_friends(accepted), posixpath.join(out_dir, "result"))
     write_text_folder(
         result.select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line")),
@@ -239,6 +237,11 @@ def write_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | N
     return read_text_folder(spark, out_dir)
 
 
+def recommendation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked recommendations with a row for each user and candidate, however many a user has."""
+    return ranking.ranked_rows(pairs.mutual_friend_scores(_adjacency(spark, tables_dir)))
+
+
 def recommend_friends_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most ten recommendations per user, the highest-ranked."""
     return recommend.recommend_friends_top(_adjacency(spark, tables_dir), 10)
@@ -250,19 +253,19 @@ def recommend_for_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_friends_for_pairs_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """recommend_for_targets as ``user<TAB>c1,c2`` lines, written and read back."""
+    """recommend_for_targets as ``user<TAB>c1,c2`` lines, written and read back; replaces ``out_dir``."""
     lines = recommend_for_targets(spark, tables_dir).select(tab_line(F.col("user_id"), F.col("recommendations"), ",").alias("line"))
-    return _text_round_trip(spark, lines, _run_dir(spark, out_dir, "targets_text"))
+    return _text_round_trip(spark, lines, out_dir or fresh_dir(spark, "targets_text"))
 
 
 def recommend_friends_for_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """recommend_friends rows of users whose first line came with the latest export."""
     lines = tables.friend_lines(spark, tables_dir)
     latest = lines.agg(F.max("file_modified_at").alias("_latest"))
-    dated = _adjacency(spark, tables_dir, reused=False).join(lines.select("line_id", "file_modified_at"), "line_id")
+    dated = shared(adj.adjacency_rows(lines))
     first = dated.groupBy("user_id").agg(F.min("file_modified_at").alias("_first"))
     new = first.join(latest, F.col("_first") == F.col("_latest")).select("user_id")
-    return recommend.recommend_for_targets(_adjacency(spark, tables_dir), new)
+    return recommend.recommend_for_targets(dated.select("line_id", "user_id", "friends"), new)
 
 
 def recommendation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,13 +281,8 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, since: str =
     return backtest.backtest_recommendations(past, later)
 
 
-def _run_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    """A new folder for this run's files, inside ``out_dir`` if given; earlier runs stay beside it."""
-    return posixpath.join(out_dir, f"run-{uuid.uuid4().hex}") if out_dir else fresh_dir(spark, name)
-
-
 def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
-    write_text_folder(lines, path)
+    replace_text_folder(lines, path)
     back = read_text_folder(spark, path)
     return back.select(F.split("line", "\t", 2).getItem(0).cast("bigint").alias("user_id"), "line")
 
@@ -292,45 +290,36 @@ def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFr
 def recommend_friends_keep_empty(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Line-local ranked recommendations with empty lists kept.
 
-    Writes ``user<TAB>c1, c2`` text into a new folder of this run in ``out_dir``.
+    Writes ``user<TAB>c1, c2`` text as the folder ``out_dir``, in place of any that is there.
     """
-    out_dir = _run_dir(spark, out_dir, "recommend_keep_empty")
-    result = materialize(recommend.recommend_friends_keep_empty(_lenient(spark, tables_dir)), posixpath.join(out_dir, "result"))
-    write_text_folder(
-        result.select(tab_line(F.col("user_id"), F.col("recommendations"), ", ").alias("line")),
-        posixpath.join(out_dir, "text"),
-    )
+    recs = recommend.recommend_friends_keep_empty(_lenient(spark, tables_dir))
+    result = materialize(recs, fresh_dir(spark, "recommend_keep_empty"))
+    lines = result.select(tab_line(F.col("user_id"), F.col("recommendations"), ", ").alias("line"))
+    replace_text_folder(lines, out_dir or fresh_dir(spark, "recommend_keep_empty_text"))
     return result
 
 
 def recommend_friends_keep_empty_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """recommend_friends_keep_empty as ``user<TAB>c1, c2`` lines, written and read back."""
-    out_dir = _run_dir(spark, out_dir, "recommend_keep_empty_text")
+    """recommend_friends_keep_empty as ``user<TAB>c1, c2`` lines, written and read back; replaces ``out_dir``."""
     recs = recommend.recommend_friends_keep_empty(_lenient(spark, tables_dir))
     lines = recs.select(tab_line(F.col("user_id"), F.col("recommendations"), ", ").alias("line"))
-    return _text_round_trip(spark, lines, out_dir)
+    return _text_round_trip(spark, lines, out_dir or fresh_dir(spark, "recommend_keep_empty_text"))
 
 
 def candidates_for_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unranked candidate sets for submitted targets; writes ``user<TAB>c1,c2`` text."""
-    out_dir = _run_dir(spark, out_dir, "candidates_for_users")
-    result = materialize(
-        recommend.candidates_for_users(_lenient(spark, tables_dir), _targets(spark, tables_dir)),
-        posixpath.join(out_dir, "result"),
-    )
-    write_text_folder(
-        result.select(tab_line(F.col("user_id"), F.col("candidates"), ",").alias("line")),
-        posixpath.join(out_dir, "text"),
-    )
+    """Unranked candidate sets for submitted targets; writes ``user<TAB>c1,c2`` text as ``out_dir``, replacing it."""
+    candidates = recommend.candidates_for_users(_lenient(spark, tables_dir), _targets(spark, tables_dir))
+    result = materialize(candidates, fresh_dir(spark, "candidates_for_users"))
+    lines = result.select(tab_line(F.col("user_id"), F.col("candidates"), ",").alias("line"))
+    replace_text_folder(lines, out_dir or fresh_dir(spark, "candidates_text"))
     return result
 
 
 def candidates_for_users_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """candidates_for_users as ``user<TAB>c1,c2`` lines, written and read back."""
-    out_dir = _run_dir(spark, out_dir, "candidates_text")
+    """candidates_for_users as ``user<TAB>c1,c2`` lines, written and read back; replaces ``out_dir``."""
     c = recommend.candidates_for_users(_lenient(spark, tables_dir), _targets(spark, tables_dir))
     lines = c.select(tab_line(F.col("user_id"), F.col("candidates"), ",").alias("line"))
-    return _text_round_trip(spark, lines, out_dir)
+    return _text_round_trip(spark, lines, out_dir or fresh_dir(spark, "candidates_text"))
 
 
 # ---------------------------------------------------------------- mutual friends
@@ -396,9 +385,7 @@ def mutual_friend_zips_for_pairs(spark: SparkSession, tables_dir: str, quarantin
 
 def mutual_friend_zips(spark: SparkSession, tables_dir: str, user_a: int = FIXED_PAIR[0], user_b: int = FIXED_PAIR[1]) -> DataFrame:
     """Count and zips of the profiled mutual friends of one pair (default 0 and 1)."""
-    pair = mutual.pair_request(spark, user_a, user_b)
-    z = mutual.mutual_friend_zips(_adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), pair)
-    return z.select("user_a", "user_b", "n_profiles", "zips")
+    return mutual.mutual_friend_zips_of(_adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), user_a, user_b)
 
 
 def mutual_friend_zips_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,6 +430,27 @@ def user_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.user_influence(_adjacency(spark, tables_dir))
 
 
+def network_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and total users, friendships and mutual friendships for every month."""
+    return growth.network_growth(adj.adjacency_rows(tables.friend_lines(spark, tables_dir)))
+
+
+def campaign_seeds(spark: SparkSession, tables_dir: str, seeds: int = TOP_K) -> DataFrame:
+    """The users who together reach the most others, in order of choice."""
+    return growth.campaign_seeds(_adjacency(spark, tables_dir, reused=False), seeds)
+
+
+def forget_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase the submitted targets from the graph and the profiles; return the lines that stay.
+
+    What stays is written under ``out_dir`` as the new tables ``adjacency`` and ``profiles``.
+    """
+    out_dir, gone = out_dir or fresh_dir(spark, "forget_users"), shared(_targets(spark, tables_dir).select("user_id").distinct())
+    kept = _profiles(spark, tables_dir).join(gone, "user_id", "left_anti").select(*prof.PROFILE_COLUMNS)
+    kept.write.mode("errorifexists").parquet(posixpath.join(out_dir, "profiles"))
+    return materialize(erasure.without_users(_adjacency(spark, tables_dir), gone), posixpath.join(out_dir, "adjacency"))
+
+
 # ---------------------------------------------------------------- profiles and ages
 
 def profile_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,6 +496,11 @@ def latest_profiles(spark: SparkSession, tables_dir: str, table_dir: str | None
     )
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each user's profile, with the time it was valid."""
+    return profile_ops.profile_history(prof.profile_rows(tables.profile_lines(spark, tables_dir)))
+
+
 def friend_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge with each of the friend's ages."""
     return ages_ops.friend_ages(_adjacency(spark, tables_dir, reused=False), _ages(spark, tables_dir))
@@ -565,6 +578,26 @@ def top_by_friend_age_int_text(spark: SparkSession, tables_dir: str, k: int = TO
     )
 
 
+# ---------------------------------------------------------------- text exports
+
+def reports_from_text_files(
+    spark: SparkSession, tables_dir: str, friends: str, profiles: str, out_dir: str | None = None
+) -> DataFrame:
+    """The four printed reports from plain-text exports: report, line.
+
+    ``friends`` and ``profiles`` name the text files or folders, ``tables_dir`` the folder of
+    ``pair_requests``.  Recommendations are also written as the new text folder ``out_dir``.
+    """
+    exports = tables_from_text(spark, friends, profiles, tables.pair_requests(spark, tables_dir))
+    reports = {
+        "recommendations": write_recommendations(spark, exports, out_dir),
+        "mutual_friends": mutual_friends_report_text(spark, exports),
+        "mutual_friend_details": mutual_friend_details_text(spark, exports),
+        "top_by_friend_age": top_by_friend_age_text(spark, exports),
+    }
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("report"), "line") for name, rows in reports.items()])
+
+
 # ---------------------------------------------------------------- estimates
 
 def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -427,6 +427,55 @@ SELECT friend_id, count(*) AS entries FROM edges
 WHERE friend_id NOT IN (SELECT user_id FROM profiles) AND friend_id NOT IN (SELECT user_id FROM adjacency)
 GROUP BY friend_id"""
 )
+LISTED_BY_ROWS_SQL = (
+    _with(_ADJ)
+    + """
+SELECT friend_id AS user_id, user_id AS owner_id, count(*) AS entries FROM edges WHERE user_id <> friend_id GROUP BY ALL"""
+)
+RECOMMENDATION_ROWS_SQL = (
+    _with(_ADJ, _PAIRS)
+    + """
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY mutual_count DESC, candidate_id) AS rank, candidate_id, mutual_count
+FROM scores"""
+)
+NETWORK_GROWTH_SQL = (
+    _with(_ADJ)
+    + """,
+dated AS (
+  SELECT a.*, CAST(date_trunc('month', l.file_modified_at) AS DATE) AS month FROM adjacency a JOIN friend_lines l USING (line_id)),
+ids AS (SELECT user_id AS id, month FROM dated UNION ALL SELECT UNNEST(friends), month FROM dated),
+users AS (SELECT id, min(month) AS month FROM ids GROUP BY id),
+links AS (
+  SELECT user_id AS a, friend_id AS b, min(month) AS month
+  FROM (SELECT user_id, UNNEST(friends) AS friend_id, month FROM dated) WHERE user_id <> friend_id GROUP BY ALL),
+mutual AS (
+  SELECT greatest(x.month, y.month) AS month FROM links x JOIN links y ON x.a = y.b AND x.b = y.a AND x.a < x.b),
+months AS (
+  SELECT CAST(UNNEST(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM dated),
+counts AS (
+  SELECT m.month, (SELECT count(*) FROM users u WHERE u.month = m.month) AS u,
+         (SELECT count(*) FROM links l WHERE l.month = m.month) AS f, (SELECT count(*) FROM mutual t WHERE t.month = m.month) AS t
+  FROM months m)
+SELECT month, u, f, t, CAST(sum(u) OVER w AS BIGINT), CAST(sum(f) OVER w AS BIGINT), CAST(sum(t) OVER w AS BIGINT)
+FROM counts WINDOW w AS (ORDER BY month)"""
+)
+FORGET_USERS_SQL = (
+    _with(_ADJ, _REQ)
+    + """
+SELECT line_id, user_id, list_filter(friends, lambda f: NOT list_contains(gone, f)) AS friends
+FROM adjacency, (SELECT coalesce(list(user_id), []) AS gone FROM targets) WHERE user_id NOT IN (SELECT user_id FROM targets)"""
+)
+PROFILE_HISTORY_SQL = (
+    _with(_PROF)
+    + """,
+moments AS (
+  SELECT user_id, file_modified_at AS moment, arg_max(struct_pack(name, field_2, street, city, state, zip, field_7, field_8, birth_date), line_id) AS p
+  FROM prof_classified WHERE user_id IS NOT NULL GROUP BY ALL),
+changes AS (
+  SELECT *, lag(moment) OVER w IS NULL OR p IS DISTINCT FROM lag(p) OVER w AS changed FROM moments WINDOW w AS (PARTITION BY user_id ORDER BY moment))
+SELECT user_id, CAST(row_number() OVER w AS INTEGER) AS version, moment AS valid_from, lead(moment) OVER w AS valid_to, UNNEST(p)
+FROM changes WHERE changed WINDOW w AS (PARTITION BY user_id ORDER BY moment)"""
+)
 
 
 def all_reference_sql() -> dict[str, str]:

@@ -37,17 +37,18 @@ LIST_CHARACTERS = r"^[0-9 ,+-]*\z"
 def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
     """Every line with its parse: n_fields, user_id, friends, reason.
 
-    Keeps line_id, file_name and line so that quarantine and validation
+    Keeps line_id, file_name, file_modified_at and line so that quarantine and validation
     reports can point back at the export.  The parse uses only simple
     string functions, one character-class check and an array cast, so it
     stays inside whole-stage code generation.
     """
     text = strip_trailing(strip_one_trailing_cr(F.col("line")), "\t")
     parts = friend_lines.select(
-        "line_id", "file_name", "line", F.split(text, "\t", -1).alias("_fields")
+        "line_id", "file_name", "file_modified_at", "line", F.split(text, "\t", -1).alias("_fields")
     ).select(
         "line_id",
         "file_name",
+        "file_modified_at",
         "line",
         F.size("_fields").alias("n_fields"),
         parse_long_id(F.get("_fields", 0)).alias("user_id"),
@@ -59,6 +60,7 @@ def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
     parsed = parts.select(
         "line_id",
         "file_name",
+        "file_modified_at",
         "line",
         "n_fields",
         "user_id",
@@ -80,7 +82,7 @@ def classify_adjacency_lines(friend_lines: DataFrame) -> DataFrame:
 
 
 def adjacency_rows(friend_lines: DataFrame, extra_fields: str = "drop") -> DataFrame:
-    """Accepted lines with provenance: line_id, file_name, user_id, friends.
+    """Accepted lines with provenance: line_id, file_name, file_modified_at, user_id, friends.
 
     ``extra_fields="drop"`` skips lines with more than two tab fields;
     ``"ignore"`` keeps them and uses their first two.
@@ -90,7 +92,7 @@ def adjacency_rows(friend_lines: DataFrame, extra_fields: str = "drop") -> DataF
     c = classify_adjacency_lines(friend_lines)
     enough = F.col("n_fields") == 2 if extra_fields == "drop" else F.col("n_fields") >= 2
     return c.where(enough & F.col("reason").isNull()).select(
-        "line_id", "file_name", "user_id", "friends"
+        "line_id", "file_name", "file_modified_at", "user_id", "friends"
     )
 
 

@@ -11,21 +11,31 @@ LINES = ["1\t2,3", "2\t1,x", "3\t1,2,4", "007\t2"]
 PROFILES = ["007,Ari,x,1 Oak St", "7,Zan", ",,", ",No id", "id,name"]
 
 
-@pytest.mark.parametrize(
-    ("job", "rejected"),
-    [("read_adjacency", 1), ("read_adjacency_lenient", 1), ("read_profiles", 3), ("mutual_friends_report", 2), ("mutual_friend_details", 2), ("mutual_friend_zips_for_pairs", 2)],
-)
-def test_jobs_store_what_they_reject(spark, tmp_path, job, rejected):
+@pytest.mark.parametrize(("job", "rejected"), [("read_adjacency", 1), ("read_adjacency_lenient", 1), ("read_profiles", 3)])
+def test_lines_are_stored_once_with_rejected_ones_apart(spark, tmp_path, job, rejected):
+    tables_dir, path = write_tables(spark, LINES, PROFILES), str(tmp_path / "lines")
+    accepted = getattr(jobs, job)(spark, tables_dir, store_dir=path).count()
+    stored = spark.read.parquet(path)
+    assert (stored.where("not cast(rejected as boolean)").count(), stored.where("cast(rejected as boolean)").count()) == (accepted, rejected)
+    assert stored.where("rejected = 'true' and line is null or rejected = 'false' and line is not null").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["mutual_friends_report", "mutual_friend_details", "mutual_friend_zips_for_pairs"])
+def test_jobs_store_what_they_reject(spark, tmp_path, job):
     tables_dir = write_tables(spark, LINES, PROFILES, pairs=[("1", "3"), ("a", "1"), ("1", "")])
     getattr(jobs, job)(spark, tables_dir, quarantine_dir=str(tmp_path / "bad")).collect()
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == rejected
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 2
 
 
 @pytest.mark.parametrize("job", ["recommend_friends_keep_empty", "candidates_for_users", "recommend_friends_for_pairs_text"])
-def test_runs_into_one_folder_stay_side_by_side(spark, tmp_path, job):
-    tables_dir = write_tables(spark, LINES, targets=["1,2", "3"])
-    first, second = (sorted(map(str, getattr(jobs, job)(spark, tables_dir, out_dir=str(tmp_path)).collect())) for _ in range(2))
-    assert first == second and len(list(tmp_path.glob("run-*"))) == 2
+def test_a_second_run_replaces_the_text_and_deletes_nothing(spark, tmp_path, job):
+    path, texts = tmp_path / "text", []
+    for lines in (LINES, [*LINES, "4\t1,9"]):
+        getattr(jobs, job)(spark, write_tables(spark, lines, targets=["1,2", "3"]), out_dir=str(path)).collect()
+        texts.append(sorted(r.value for r in spark.read.text(str(path)).collect()))
+    (replaced,) = tmp_path.glob("text.replaced-*")
+    assert sorted(r.value for r in spark.read.text(str(replaced)).collect()) == texts[0] != texts[1]
+    assert sorted(p.name for p in tmp_path.iterdir()) == sorted(["text", replaced.name])
 
 
 def test_an_existing_text_folder_is_noticed_first(spark, tmp_path):
