@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from friendmesh.operators.graph import friend_multiplicities, lines_of
-from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, with_group_size
-from friendmesh.plans.workspace import shared
+from friendmesh.operators.spread import PAIR_BUDGET, salt_count, spread_join, spread_lookup, with_group_size
+from friendmesh.plans.workspace import stored
 
 
 def owner_weights(adjacency: DataFrame, pair_budget: int) -> DataFrame:
     """via_id, user_id, entries, plus the owner's distinct count and salt buckets."""
-    m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
-        "friend_id", "user_id"
-    )
-    m = with_group_size(m, "via_id", "_distinct")
+    m = stored(friend_multiplicities(adjacency).toDF("via_id", "user_id", "entries"))
+    m = with_group_size(m, "via_id", "_distinct", ["user_id"])
     return m.withColumn("_salts", salt_count(F.col("_distinct"), F.col("_distinct"), pair_budget))
 
 
@@ -134,10 +132,8 @@ def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> Dat
     the repeats are produced inside the task that writes them.  Left entries
     are expanded before the join and spread by the owner's total pair rows.
     """
-    m = friend_multiplicities(adjacency).withColumnRenamed("user_id", "via_id").withColumnRenamed(
-        "friend_id", "user_id"
-    )
-    m = m.join(m.groupBy("via_id").agg(F.sum("entries").alias("_bag")), "via_id")
+    m = stored(friend_multiplicities(adjacency).toDF("via_id", "user_id", "entries"))
+    m = with_group_size(m, "via_id", "_bag", ["user_id"], weight="entries")
     m = m.withColumn("_salts", salt_count(F.col("_bag"), F.col("_bag"), pair_budget))
     left = m.select(
         "via_id", "user_id", "_salts", F.explode(F.sequence(F.lit(1), F.col("entries"))).alias("_k")
@@ -175,14 +171,14 @@ def target_joined_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: i
     targets' neighbourhoods.
     """
     t = targets.select("user_id").distinct().withColumn("_target", F.lit(True))
-    entries = adjacency.select(F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id"))
-    owners = entries.join(t, "user_id", "left_semi").select(F.col("via_id").alias("user_id"))
+    entries = adjacency.select("line_id", F.col("user_id").alias("via_id"), F.explode("friends").alias("user_id"))
+    owners = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").select(F.col("via_id").alias("user_id"))
     m = friend_multiplicities(lines_of(adjacency, owners)).toDF("via_id", "user_id", "entries")
-    listed = shared(m.join(t, "user_id", "left"))
+    listed = stored(spread_lookup(m, t, "user_id", ["via_id"], "left"))
     salts = salt_count(F.count("_target"), F.count("*"), pair_budget).alias("_salts")
     # Few owners need more than one task, so that this is mostly an empty table.
     spread = listed.groupBy("via_id").agg(salts).where("_salts > 1")
-    weights = listed.join(spread, "via_id", "left").fillna(1, ["_salts"])
+    weights = spread_lookup(listed, spread, "via_id", ["user_id"], "left").fillna(1, ["_salts"])
     return joined_pairs(weights, "via_id", left=weights.where("_target"))
 
 
@@ -242,7 +238,7 @@ def target_line_pairs(adjacency: DataFrame, targets: DataFrame, block_entries: i
     """
     t = targets.select("user_id").distinct()
     entries = adjacency.select("line_id", F.explode("friends").alias("user_id"))
-    hits = entries.join(t, "user_id", "left_semi").distinct()
+    hits = spread_lookup(entries, t, "user_id", ["line_id"], "left_semi").distinct()
     # Lines without a target are not cut into blocks.
     lines = adjacency.join(hits.select("line_id").distinct(), "line_id", "left_semi")
     rows = hits.join(_line_blocks(lines, block_entries).drop("friends"), "line_id")

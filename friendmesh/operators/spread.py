@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from friendmesh.plans.workspace import stored
+
 # Upper bound on join output rows produced by one salt bucket of one key.
 PAIR_BUDGET = 1 << 22
 
@@ -47,41 +49,46 @@ def spread_join(
     return lft.join(rgt, [key, "_salt"]).drop("_salt")
 
 
-# Rows of one key that a lookup leaves to one task.
-HEAVY_ROWS = 1 << 20
-# Keys that may be spread.  Beyond these, a key has less than a thousandth of all rows.
-MOST_HEAVY = 1000
+# A key is heavy if it has more than this part of all rows.  So there are fewer heavy keys than this.
+HEAVY_PART = 1000
+
 
+def heavy_keys(counts: DataFrame, key: str, part: int = HEAVY_PART) -> DataFrame:
+    """The keys with more than one in ``part`` rows, and how many tasks to spread each over: key, _tasks.
 
-def heavy_keys(rows: DataFrame, key: str, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
-    """The keys with more than ``heavy_rows`` rows, and the tasks to spread each over: key, _tasks."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > heavy_rows)
-    return counts.orderBy(F.desc("_rows"), key).limit(MOST_HEAVY).select(key, F.ceil(F.col("_rows") / heavy_rows).alias("_tasks"))
+    ``counts`` has key and _rows.
+    """
+    fair = counts.agg(F.sum("_rows") / part).scalar()
+    wanted = counts.withColumn("_tasks", F.least(F.ceil(F.col("_rows") / fair), F.col("_rows")))
+    return wanted.where("_tasks > 1").select(key, "_tasks")
 
 
 def spread_lookup(
-    rows: DataFrame, table: DataFrame, key: str, by: list[str], how: str = "inner", heavy_rows: int = HEAVY_ROWS
+    rows: DataFrame, table: DataFrame, key: str, by: list[str], how: str = "inner", counts: DataFrame | None = None, part: int = HEAVY_PART
 ) -> DataFrame:
     """Join ``rows`` with ``table``, which has few rows for each ``key``.
 
     A popular user may own or appear in a large share of ``rows``.  Such keys are
     found first, by counting.  Their rows are dealt out by the columns ``by``, and
     only their part of ``table`` is copied to the tasks that share them; all other
-    rows of both sides are sent once.  ``rows`` is read twice, so a caller with
-    a long plan stores it first.  The heavy keys are at most ``MOST_HEAVY`` and
-    are broadcast.
+    rows of both sides are sent once.  Heavy keys are fewer than ``part`` and are
+    broadcast.  ``counts`` (key, _rows), if already stored, saves the counting; without
+    it ``rows`` is read twice, so a caller with a long plan stores it first.
     """
-    heavy = F.broadcast(heavy_keys(rows, key, heavy_rows))
+    counts = stored(rows.groupBy(key).agg(F.count("*").alias("_rows"))) if counts is None else counts
+    heavy = F.broadcast(heavy_keys(counts, key, part))
     tasks = F.coalesce("_tasks", F.lit(1))
     dealt = rows.join(heavy, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*by), tasks)).drop("_tasks")
     copies = table.join(heavy, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1))).drop("_tasks")
     return dealt.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add each ``key`` group's row count as ``name``.
+def with_group_size(df: DataFrame, key: str, name: str, by: list[str], weight: str | None = None) -> DataFrame:
+    """Add each ``key`` group's row count (or sum of ``weight``) as ``name``.
 
-    A partial aggregate joined by key, rather than a window, so no task has to
-    gather a group; adaptive execution splits the rows of a very common key.
+    A partial aggregate looked up by key, rather than a window, so no task
+    gathers a group; ``by`` tells a group's rows apart.
     """
-    return df.join(df.groupBy(key).agg(F.count("*").alias(name)), key)
+    sizes = df.groupBy(key).agg(F.count("*").alias("_rows"), (F.count("*") if weight is None else F.sum(weight)).alias(name))
+    sizes = stored(sizes)
+    return spread_lookup(df, sizes.select(key, name), key, by, counts=sizes.select(key, "_rows"))

@@ -27,7 +27,7 @@ from friendmesh.sources.intake import store_adjacency, store_profiles
 from friendmesh.sources.sinks import read_text_folder, replace_text_folder, require_new_folder, write_text_folder
 from friendmesh.sources.text_exports import tables_from_text
 from friendmesh.sources.validation import load_validation_summary as _summary
-from friendmesh.plans.workspace import fresh_dir, materialize, shared
+from friendmesh.plans.workspace import fresh_dir, materialize, stored
 
 # Year the age reports are measured in, and the report length.
 AS_OF_YEAR = 2016
@@ -43,17 +43,17 @@ BACKTEST_FROM = "2016-06-01 00:00:00"
 def _adjacency(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
     """Accepted two-field lines; checkpointed when the job reads them in several branches."""
     a = adj.read_adjacency(tables.friend_lines(spark, tables_dir))
-    return shared(a) if reused else a
+    return stored(a) if reused else a
 
 
 def _lenient(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
     a = adj.read_adjacency_lenient(tables.friend_lines(spark, tables_dir))
-    return shared(a) if reused else a
+    return stored(a) if reused else a
 
 
 def _profiles(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
     p = prof.read_profiles(tables.profile_lines(spark, tables_dir))
-    return shared(p) if reused else p
+    return stored(p) if reused else p
 
 
 def _ages(spark: SparkSession, tables_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -147,7 +147,7 @@ def friends_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Friends (with entry counts) of every user named in a valid request."""
     r = _requests(spark, tables_dir)
     users = r.select(F.col("user_a").alias("user_id")).unionByName(r.select(F.col("user_b").alias("user_id")))
-    return graph.friends_of(_adjacency(spark, tables_dir, reused=False), users)
+    return graph.friends_of(_adjacency(spark, tables_dir), users)
 
 
 def co_friend_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def recommend_friends_for_new_users(spark: SparkSession, tables_dir: str) -> Dat
     """recommend_friends rows of users whose first line came with the latest export."""
     lines = tables.friend_lines(spark, tables_dir)
     latest = lines.agg(F.max("file_modified_at").alias("_latest"))
-    dated = shared(adj.adjacency_rows(lines))
+    dated = stored(adj.adjacency_rows(lines))
     first = dated.groupBy("user_id").agg(F.min("file_modified_at").alias("_first"))
     new = first.join(latest, F.col("_first") == F.col("_latest")).select("user_id")
     return recommend.recommend_for_targets(dated.select("line_id", "user_id", "friends"), new)
@@ -277,7 +277,7 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, since: str =
     """How many friends gained in exports since a date were recommended before it, per user."""
     lines = tables.friend_lines(spark, tables_dir)
     is_past = F.coalesce(F.col("file_modified_at") < F.lit(since), F.lit(False))
-    past, later = (shared(adj.read_adjacency(lines.where(part))) for part in (is_past, ~is_past))
+    past, later = (stored(adj.read_adjacency(lines.where(part))) for part in (is_past, ~is_past))
     return backtest.backtest_recommendations(past, later)
 
 
@@ -327,7 +327,7 @@ def candidates_for_users_text(spark: SparkSession, tables_dir: str, out_dir: str
 def mutual_friends_report(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Mutual friends of every valid requested pair; the others are stored in ``quarantine_dir``."""
     _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
-    return mutual.mutual_friends_report(_adjacency(spark, tables_dir, reused=False), _requests(spark, tables_dir))
+    return mutual.mutual_friends_report(_adjacency(spark, tables_dir), _requests(spark, tables_dir))
 
 
 def mutual_friends_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +355,7 @@ def mutual_friend_details(spark: SparkSession, tables_dir: str, quarantine_dir:
     """Names and zips of each valid request's profiled mutual friends; the others are stored in ``quarantine_dir``."""
     _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
     return mutual.mutual_friend_details(
-        _adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), _requests(spark, tables_dir)
+        _adjacency(spark, tables_dir), _profiles(spark, tables_dir), _requests(spark, tables_dir)
     )
 
 
@@ -379,7 +379,7 @@ def mutual_friend_zips_for_pairs(spark: SparkSession, tables_dir: str, quarantin
     """Count and zips of each valid request's profiled mutual friends; the others are stored in ``quarantine_dir``."""
     _quarantine(pair_request_quarantine(spark, tables_dir), quarantine_dir)
     return mutual.mutual_friend_zips(
-        _adjacency(spark, tables_dir, reused=False), _profiles(spark, tables_dir), _requests(spark, tables_dir)
+        _adjacency(spark, tables_dir), _profiles(spark, tables_dir), _requests(spark, tables_dir)
     )
 
 
@@ -445,7 +445,7 @@ def forget_users(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
     What stays is written under ``out_dir`` as the new tables ``adjacency`` and ``profiles``.
     """
-    out_dir, gone = out_dir or fresh_dir(spark, "forget_users"), shared(_targets(spark, tables_dir).select("user_id").distinct())
+    out_dir, gone = out_dir or fresh_dir(spark, "forget_users"), stored(_targets(spark, tables_dir).select("user_id").distinct())
     kept = _profiles(spark, tables_dir).join(gone, "user_id", "left_anti").select(*prof.PROFILE_COLUMNS)
     kept.write.mode("errorifexists").parquet(posixpath.join(out_dir, "profiles"))
     return materialize(erasure.without_users(_adjacency(spark, tables_dir), gone), posixpath.join(out_dir, "adjacency"))
@@ -503,7 +503,7 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_ages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge with each of the friend's ages."""
-    return ages_ops.friend_ages(_adjacency(spark, tables_dir, reused=False), _ages(spark, tables_dir))
+    return ages_ops.friend_ages(_adjacency(spark, tables_dir), _ages(spark, tables_dir))
 
 
 def avg_friend_age(spark: SparkSession, tables_dir: str) -> DataFrame:

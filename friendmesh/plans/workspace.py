@@ -59,3 +59,13 @@ def shared(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder as Parquet and read back, for jobs that read it in several branches.
+
+    Serves as :func:`shared` does, but works the plan out once, where an eager checkpoint
+    runs its last stage twice, and later readers take only the columns they
+    need.  Partitions are those of the files, not of ``df``.
+    """
+    return materialize(df, fresh_dir(df.sparkSession, "step"))

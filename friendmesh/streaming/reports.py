@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from friendmesh.operators.mutual import mutual_friends_report
-from friendmesh.plans.workspace import shared
+from friendmesh.plans.workspace import stored
 from friendmesh.sources.adjacency import read_adjacency
 from friendmesh.sources.requests import pair_request_quarantine, valid_pair_requests
 from friendmesh.sources.tables import FRIEND_LINES_SCHEMA, PAIR_REQUESTS_SCHEMA
@@ -54,8 +54,8 @@ class MutualFriendsStore:
         named = asked.select("request_id", F.explode(F.array("user_a", "user_b")).alias("user_id"))
         due = named.join(changed, "user_id", "left_semi").select("request_id")
         due = due.unionByName(asked.where(F.col("batch") == batch_id).select("request_id")).distinct()
-        fresh = mutual_friends_report(graph, shared(asked.join(due, "request_id", "left_semi")))
-        self.result.upsert(shared(fresh), ["request_id"], batch_id, REPORT_SCHEMA)
+        fresh = mutual_friends_report(graph, stored(asked.join(due, "request_id", "left_semi")))
+        self.result.upsert(stored(fresh), ["request_id"], batch_id, REPORT_SCHEMA)
 
     def read(self) -> DataFrame:
         """The report after the latest batch."""
