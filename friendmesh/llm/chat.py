@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,12 @@ MERGE, RELABEL, INSERT = 1.0, 2.5, 1.5
 ALIASES = {"human": "user", "prompter": "user", "bot": "assistant", "gpt": "assistant", "model": "assistant", "ai": "assistant", "developer": "system"}
 
 TEMPLATE = "<|{role}|>\n{text}\n"
+MARK = re.compile(r"<(\\*)\|")
+
+
+def escape_marks(text: str) -> str:
+    """``text`` with a backslash more in each ``<|``, so that it cannot pass for the start of a turn; taking one out undoes it."""
+    return MARK.sub(r"<\\\1|", text)
 
 
 def _steps(known: int) -> list[tuple[int, int, float, str, tuple[int, ...]]]:
@@ -79,7 +86,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     case, with common aliases; a null or unknown role costs almost nothing to
     label.  A null text is empty.  Rows without ``conv_id`` belong to no
     conversation and are left out; other columns are ignored.  ``text`` is legal:
-    an optional system turn, then user and assistant in turn to the end.
+    an optional system turn, then user and assistant in turn to the end.  Role marks
+    inside a turn's text are escaped (:func:`escape_marks`).
 
     All turns of one conversation are rendered together, since the result is one
     text.  Spark sorts them, so only the conversation at hand is in memory.
@@ -94,9 +102,9 @@ def format_chats(conversations: DataFrame) -> DataFrame:
         for (role, repair, empty), text in zip(repaired, texts, strict=True):
             parts += [(e, []) for e in empty]
             if "merge" in repair:
-                parts[-1][1].append(text or "")
+                parts[-1][1].append(escape_marks(text or ""))
             else:
-                parts.append((role, [text or ""]))
+                parts.append((role, [escape_marks(text or "")]))
         parts += [(e, []) for e in tail]
         changed = [f"{i}: {repair}" for i, (_, repair, _) in enumerate(repaired) if repair != "keep"]
         changed += [f"{i}: insert {ROLES[e]}" for i, (_, _, empty) in enumerate([*repaired, (0, "", tail)]) for e in empty]

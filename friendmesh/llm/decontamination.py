@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from friendmesh.llm.words import TERM_BYTES, find_words, fold_accents, text_slices
+from friendmesh.llm.words import TERM_BYTES, find_words, fold_accents, mix, text_slices
 
 # A passage is two neighbouring segments of this many words; longer items are indexed in pieces of as many.
 SEGMENT_WORDS = 64
-# Items of fewer words say too little to tell a leak from chance.
+# Items of fewer words have too few triples to compare, and are looked for word by word.
 LEAST_WORDS = 8
+# Items of fewer words still say too little to tell a leak from chance, unless they are a whole text.
+LEAST_INSIDE = 4
 # Pieces in a block share an upper bound; so many blocks are looked at together.
 BLOCK_PIECES, INDEX_BLOCKS = 16, 16
 # Items that one pass over the documents looks for at most.
@@ -142,6 +144,40 @@ def find_leaks(data: np.ndarray, offsets: np.ndarray, index: Sequence[IndexPart]
     return found
 
 
+def short_items(items: Sequence[tuple[int, str]]) -> dict[int, dict[int, list[int]]]:
+    """Items of fewer than ``LEAST_WORDS`` words: by number of words, the item ids of each word sequence."""
+    found: dict[int, dict[int, list[int]]] = {}
+    for item, text in items:
+        data = np.frombuffer(text.encode(), np.uint8)
+        keys = find_words(fold_accents(data), np.array([0, len(data)]), TERM_BYTES).key
+        if 0 < len(keys) < LEAST_WORDS:
+            found.setdefault(len(keys), {}).setdefault(int(_sequences(keys, len(keys))[0]), []).append(item)
+    return found
+
+
+def _sequences(keys: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of every ``length`` words in a row."""
+    out = np.zeros(max(0, len(keys) - length + 1), np.uint64)
+    for k in range(length):
+        out = mix(out + keys[k : k + len(out)])
+    return out
+
+
+def find_short_items(data: np.ndarray, offsets: np.ndarray, short: dict[int, dict[int, list[int]]]) -> set[tuple[int, int]]:
+    """Text and item wherever a text holds all words of a short item in a row."""
+    words = find_words(fold_accents(data), offsets, TERM_BYTES)
+    counts = np.bincount(words.row, minlength=len(offsets) - 1)
+    found = set()
+    for length, known in short.items():
+        hashes = _sequences(words.key, length)
+        begin = np.flatnonzero(np.isin(hashes, np.fromiter(known, np.uint64, len(known))))
+        begin = begin[words.row[begin] == words.row[begin + length - 1]]
+        if length < LEAST_INSIDE:
+            begin = begin[counts[words.row[begin]] == length]
+        found |= {(int(words.row[at]), item) for at in begin for item in known[int(hashes[at])]}
+    return found
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, question, answer``: the items of ``benchmark`` that documents hold.
 
@@ -149,9 +185,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages of every text are looked up.  ``score`` is the share of the item's
     own BM25 score that the best passage reaches; ``question`` and ``answer`` are
     the shares of their word triples found there.  Case and punctuation do not
-    matter.  Null and empty texts hold nothing; items that are null or have under
-    ``LEAST_WORDS`` words are not looked for.  Repeated documents are reported
-    for each row, repeated items once.
+    matter.  An item of fewer than ``LEAST_WORDS`` words is found where all its words
+    stand in a row, and one of fewer than ``LEAST_INSIDE`` where they are the
+    whole text.  Null and empty texts and items hold nothing.  Repeated documents
+    are reported for each row, repeated items once.  An item's answer is not
+    marked in the table; its last quarter is taken for it.
 
     The index is sent to all tasks, so it holds at most ``PASS_ITEMS`` items; a
     larger benchmark takes more passes over the documents.
@@ -161,16 +199,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = None
     for number in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        leaks = _search(docs, build_index([(r["item_id"], r["text"]) for r in chosen.orderBy("item_id", "text").collect()]))
+        own = [(r["item_id"], r["text"]) for r in chosen.orderBy("item_id", "text").collect()]
+        leaks = _search(docs, build_index(own), short_items(own))
         out = leaks if out is None else out.unionByName(leaks)
     return out
 
 
-def _search(docs: DataFrame, index: Sequence[IndexPart]) -> DataFrame:
+def _search(docs: DataFrame, index: Sequence[IndexPart], short: dict[int, dict[int, list[int]]]) -> DataFrame:
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end, data, offsets in text_slices(batch.column("text")):
                 found = find_leaks(data, offsets, index)
+                if short:
+                    found |= dict.fromkeys(find_short_items(data, offsets, short), (1.0, 1.0, 1.0))
                 rows = pa.array([begin + row for row, _ in found], pa.int64())
                 items = pa.array([item for _, item in found], pa.int64())
                 values = [pa.array([v[i] for v in found.values()], pa.float64()) for i in range(3)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from friendmesh.llm.licence_texts import LICENCE_TEXTS, NOTICE_FORMS, NOTICE_NAMES, long_texts
 
 # Every known text and notice holds one of these; a test keeps that true.
-CUE = "(?i)licen[sc]|(?:released|distributed|available) under|permission|redistribution|warranty"
+CUE = "(?i)licen[sc]|(?:released|distributed|available)[^a-z]+under|permission|redistribution|warranty"
 # Spellings that mean the same in a licence, as regular expression and replacement.
 EQUIVALENT = [
     ("sub[- ]licen[cs]e", "sublicense"),

@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from friendmesh.llm.columns import set_apart
+
 SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
@@ -108,7 +110,7 @@ def mix_sources(
         ),
     )
     kept = [c for c in keyed.columns if c != "_order"]
-    return whole.unionByName(cut).select(*kept, "size", "source_size", "target", draws.alias("draws"))
+    return whole.unionByName(cut).select(*[f"`{c}`" for c in kept], "size", "source_size", "target", draws.alias("draws"))
 
 
 def _deal_blocks(
@@ -140,6 +142,12 @@ def _deal_blocks(
     return sizes.sparkSession.createDataFrame(rows, schema)
 
 
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed by the default weights, with their own columns; see :func:`mix_sources` and :func:`mixed_documents`."""
+    docs, restored = set_apart(docs, ["doc_id", "text", "source"])
+    return restored(mixed_documents(mix_sources(docs), docs.columns))
+
+
 def mixed_documents(mix: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The documents of a mix: each appears, whole, once for each pass that takes it.
 
@@ -147,7 +155,7 @@ def mixed_documents(mix: DataFrame, columns: Sequence[str]) -> DataFrame:
     nearer the target than leaving it out.
     """
     drawn = F.filter("draws", lambda draw: (draw["words"] > 0) & (2 * draw["words"] >= F.col("size")))
-    return mix.withColumn("_draw", F.explode(drawn)).select(*columns)
+    return mix.withColumn("_draw", F.explode(drawn)).select(*[f"`{c}`" for c in columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from friendmesh.llm.columns import set_apart
 from friendmesh.llm.components import connected_components
 from friendmesh.llm.words import find_words, mix, shingle_sets, text_slices
 from friendmesh.plans.workspace import shared
@@ -298,5 +299,6 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     missing = F.lit(-(2**63))  # groups null ids, so that one shuffle serves the join and the removal of repeats
     kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.coalesce("doc_id", missing).alias("_id")).distinct()
+    docs, restored = set_apart(docs, ["doc_id", "text"])
     keyed = docs.withColumn("_id", F.coalesce("doc_id", missing)).withColumn("_text", F.xxhash64("text"))
-    return keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)
+    return restored(keyed.join(kept, "_id", "left_semi").dropDuplicates(["_id", "_text"]))

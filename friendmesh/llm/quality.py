@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from friendmesh.llm.columns import set_apart
 from friendmesh.llm.labels import in_fold, labelled_sample
 from friendmesh.llm.words import Words, find_words, text_slices
 
@@ -227,4 +228,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that a model fitted to ``labels`` does not reject, with their columns."""
     model = train_quality_model(docs, labels)
-    return score_quality(docs, model).where(F.col("score") >= THRESHOLD).select(docs.columns)
+    docs, restored = set_apart(docs, ["doc_id", "text"])
+    return restored(score_quality(docs, model).where(F.col("score") >= THRESHOLD))

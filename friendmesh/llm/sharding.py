@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from friendmesh.llm.columns import set_apart
 from friendmesh.plans.workspace import shared
 
 SHARDS = 16
@@ -89,10 +90,11 @@ def kd_tree_shards(
         cuts, nodes = _split(points, nodes, len(numbers))
         tree.append(cuts)
         points = shared(_descend(points, cuts))
-    placed = docs.withColumn("_at", coordinates(numbers, tie)).withColumn("shard", F.lit(0))
+    plain, restored = set_apart(docs, ["doc_id", "text", *dimensions])
+    placed = plain.withColumn("_at", coordinates(numbers, tie)).withColumn("shard", F.lit(0))
     for cuts in tree:
         placed = _descend(placed, cuts)
-    return placed.drop("_at")
+    return restored(placed, "shard")
 
 
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
