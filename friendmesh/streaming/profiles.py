@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from friendmesh.operators.profiles import latest_profiles
+from friendmesh.plans.workspace import stored
 from friendmesh.sources.profiles import PROFILE_COLUMNS, profile_rows
 from friendmesh.sources.tables import PROFILE_LINES_SCHEMA
 from friendmesh.streaming.landing import column_names, landing_stream
@@ -23,11 +24,12 @@ def upsert_latest_profiles(table: SnapshotTable, rows: DataFrame, version: int)
     The stored row of a user is replaced only by a row from a later file (or
     the same file's later line): an older file landing late never wins.
     """
-    base = table.read(table.latest(below=version), LATEST_PROFILES_SCHEMA)
-    incoming = rows.select(*PROFILE_COLUMNS, "file_modified_at")
-    union = incoming if base is None else base.select(*incoming.columns).unionByName(incoming)
-    stored = latest_profiles(union).select(*column_names(LATEST_PROFILES_SCHEMA))
-    return table.write(stored, version)
+    incoming = stored(rows.select(*PROFILE_COLUMNS, "file_modified_at"))
+    before = table.latest(below=version)
+    if before is not None:
+        base = table.read(before, LATEST_PROFILES_SCHEMA).join(incoming.select("user_id"), "user_id", "left_semi")
+        incoming = incoming.unionByName(base)
+    return table.upsert(latest_profiles(incoming).select(*column_names(LATEST_PROFILES_SCHEMA)), ["user_id"], version, LATEST_PROFILES_SCHEMA)
 
 
 def stream_latest_profiles(
