@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from friendmesh.llm.columns import set_apart
-from friendmesh.plans.workspace import shared
+from friendmesh.plans.workspace import shared, stored
 
 SHARDS = 16
 DIMENSIONS = ("source", "lang", "n_chars", "doc_id")
@@ -19,6 +19,8 @@ DIMENSIONS = ("source", "lang", "n_chars", "doc_id")
 VALUE_BITS, TIE_BITS = 24, 24
 # Bits settled in one look at the data, and how near to the wanted bytes a cut must come to stop early.
 STEP_BITS, PRECISION = 12, 0.0005
+# Sums that the driver takes in at a time for all parts together, as a power of two.
+SUM_BITS = 20
 
 
 @dataclass
@@ -39,11 +41,22 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _number(column: str, kind: str) -> Column:
-    """A number that orders the column's values; null is lowest."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return F.col(column).cast("double")
+def _with_place(docs: DataFrame, column: str, place: str) -> DataFrame:
+    """``docs`` and, as ``place``, the number of the string ``column``'s value among all its values in order; null has none.
+
+    The values are numbered in ranges, each going on from the one before it, so no
+    task has to hold them all.  Spark broadcasts the numbers only if they are small.
+    """
+    values = docs.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+    ranges = stored(values.repartitionByRange("_value").withColumn("_range", F.spark_partition_id()))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("_value"))
+    places = ranges.withColumn("_row", within).join(starts, "_range")
+    # Keys of null values differ, so that a join by shuffle deals them out.
+    places = stored(places.select(F.concat(F.lit("="), "_value").alias("_key"), (F.col("_start") + F.col("_row")).cast("double").alias(place)))
+    key = F.coalesce(F.concat(F.lit("="), column), F.xxhash64("doc_id", "text").cast("string"))
+    return docs.withColumn("_key", key).join(places, "_key", "left").drop("_key")
 
 
 def kd_tree_shards(
@@ -60,17 +73,23 @@ def kd_tree_shards(
     reached, or shards of at most about ``target_bytes``.  Documents that are
     alike in source, language, length and age so share a shard.
 
-    Dimensions are numeric or string columns (ordered by their first bytes).
-    Equal values, null included, are parted by a hash of id and text, so one
-    source may fill many shards.  Only identical rows stay together.  Medians
-    come from histograms: the driver sees a bounded number of sums for each
-    part, never rows.  A ``shard`` column in ``docs`` is replaced.
+    Dimensions are numeric or string columns; strings count by their place
+    among the column's values.  Equal values, null included, are parted by a
+    hash of id and text, so one source may fill many shards.  Only identical
+    rows stay together.  Medians come from histograms: the driver sees a bounded
+    number of sums at a time, never rows.  A ``shard`` column in ``docs`` is
+    replaced; other columns keep their values, whatever their names.
     """
     docs = docs.drop("shard")
     kinds = dict(docs.dtypes)
-    numbers = [_number(d, kinds[d]) for d in dimensions]
+    plain, restored = set_apart(docs, ["doc_id", "text", *dimensions])
+    numbers = []
+    for i, d in enumerate(dimensions):
+        if kinds[d] == "string":
+            plain = _with_place(plain, d, f"place {i}")
+        numbers.append(F.col(f"place {i}" if kinds[d] == "string" else d).cast("double"))
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
-    meta = shared(docs.select(text_bytes(F.col("text")).alias("_size"), tie.alias("_tie"), F.array(*numbers).alias("_values")))
+    meta = shared(plain.select(text_bytes(F.col("text")).alias("_size"), tie.alias("_tie"), F.array(*numbers).alias("_values")))
     ends = meta.agg(F.sum("_size"), *[f(F.col("_values")[i]) for i in range(len(numbers)) for f in (F.min, F.max)]).first()
     total = ends[0] or 0
     leaves = shards or max(1, math.ceil(total / (target_bytes or total or 1)))
@@ -90,7 +109,6 @@ def kd_tree_shards(
         cuts, nodes = _split(points, nodes, len(numbers))
         tree.append(cuts)
         points = shared(_descend(points, cuts))
-    plain, restored = set_apart(docs, ["doc_id", "text", *dimensions])
     placed = plain.withColumn("_at", coordinates(numbers, tie)).withColumn("shard", F.lit(0))
     for cuts in tree:
         placed = _descend(placed, cuts)
@@ -119,8 +137,10 @@ def _split(points: DataFrame, nodes: list[Node], dimensions: int) -> tuple[DataF
     wanted = {n.shard: n.size * (n.leaves // 2) / n.leaves for n in open_}
     search = open_
     while search:
+        # All parts still searched have settled the same number of bits.
+        bits = min(search[0].shift, STEP_BITS, max(1, SUM_BITS - len(search).bit_length()))
         for n in search:
-            n.shift -= STEP_BITS
+            n.shift -= bits
         state = spark.createDataFrame([(n.shard, n.dimension, n.cut, n.shift) for n in search], "_part int, _dimension int, _low long, _shift int")
         coordinate = F.get("_at", F.col("_dimension"))
         bin_ = F.expr("shiftright(_value - _low, _shift)")
@@ -128,7 +148,7 @@ def _split(points: DataFrame, nodes: list[Node], dimensions: int) -> tuple[DataF
             points.join(F.broadcast(state), F.col("shard") == F.col("_part"))
             .withColumn("_value", coordinate)
             .select("shard", "_size", bin_.alias("_bin"))
-            .where(F.col("_bin").between(0, 2**STEP_BITS - 1))
+            .where(F.col("_bin").between(0, 2**bits - 1))
             .groupBy("shard", "_bin")
             .agg(F.sum("_size").alias("_bytes"))
             .orderBy("shard", "_bin")
