@@ -15,6 +15,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCKS = 256
+SHARDS = 16
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -68,7 +69,7 @@ def mix_sources(
     weights: Sequence[float] = SOURCE_WEIGHTS,
     total_share: float = TOTAL_SHARE,
     most_repeats: int = MOST_REPEATS,
-    shards: int = 16,
+    shards: int = SHARDS,
     seed: int = 7,
 ) -> DataFrame:
     """``docs`` (with ``doc_id, text, source``) and what the mix draws of every document.
@@ -142,24 +143,34 @@ def _deal_blocks(
     return sizes.sparkSession.createDataFrame(rows, schema)
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``docs`` mixed by the default weights, with their own columns; see :func:`mix_sources` and :func:`mixed_documents`."""
     docs, restored = set_apart(docs, ["doc_id", "text", "source"])
-    return restored(mixed_documents(mix_sources(docs), docs.columns))
+    return restored(mixed_documents(mix_sources(docs, shards=shards), docs.columns, shards))
 
 
-def mixed_documents(mix: DataFrame, columns: Sequence[str]) -> DataFrame:
+def mixed_documents(mix: DataFrame, columns: Sequence[str], shards: int = SHARDS) -> DataFrame:
     """The documents of a mix: each appears, whole, once for each pass that takes it.
 
     The document that a source's target falls into is taken if that lands
     nearer the target than leaving it out.
+
+    Partitions follow the mix's ``shards``: the first ones hold shard 0, in random
+    order, the next ones shard 1, and so on, each shard the same number, so that files written from
+    them are shards to train on.  The session's shuffle partitions, rounded
+    to whole shards, set how many there are.
     """
     drawn = F.filter("draws", lambda draw: (draw["words"] > 0) & (2 * draw["words"] >= F.col("size")))
-    return mix.withColumn("_draw", F.explode(drawn)).select(*[f"`{c}`" for c in columns])
+    parts = max(1, int(mix.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    # Places are even over all numbers; their upper bits tell the part of the shard.
+    part = F.shiftrightunsigned("_draw.place", 33) * parts / 2**31
+    placed = mix.withColumn("_draw", F.explode(drawn)).repartitionById(shards * parts, (F.col("_draw.shard") * parts + F.floor(part)).cast("int"))
+    return placed.sortWithinPartitions("_draw.place").select(*[f"`{c}`" for c in columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that the default mix takes of every document, all passes together."""
+    """Words that the default mix takes of every document, all passes together, and the shard and place of each draw."""
     mix = mix_sources(spark.read.parquet(posixpath.join(tables_dir, "documents.parquet")).select("doc_id", "text", "source"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
-    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+    draws = F.filter("draws", lambda draw: draw["words"] > 0).alias("draws")
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", draws)

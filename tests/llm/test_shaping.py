@@ -71,6 +71,30 @@ def test_mixed_documents_are_whole_and_nearest_the_target(spark):
     assert partial > 10
 
 
+def test_mixed_documents_lie_by_shard_as_dealt(spark):
+    docs = corpus(spark)
+    mix = mix_sources(docs, shards=2)
+    dealt = mix.select("source", F.explode("draws").alias("d"), "size").where("d.words > 0 and 2 * d.words >= size")
+    want = {(r.shard, r.source): r["count"] for r in dealt.groupBy("d.shard", "source").count().collect()}
+    placed = mixed_documents(mix, docs.columns, shards=2).select("source", F.spark_partition_id().alias("part"), "doc_id").collect()
+    parts = max(r.part for r in placed) + 1
+    assert parts == 4  # two for each shard, by the session's four shuffle partitions
+    got = {}
+    for r in placed:
+        got[r.part // 2, r.source] = got.get((r.part // 2, r.source), 0) + 1
+    assert got == want
+    ids = [r.doc_id for r in placed if r.part == 0]
+    assert ids != sorted(ids)
+
+
+def test_long_names_of_sources_part_like_short_ones(spark):
+    rows = [(i, f"text {i:04}", "en", f"common_crawl_{i % 4}", 9) for i in range(800)] + [(i, "lost", "en", None, 4) for i in range(800, 805)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    placed = kd_tree_shards(docs, dimensions=("source",), shards=4).where("source is not null").groupBy("source").agg(F.countDistinct("shard").alias("n"), F.mode("shard").alias("most"))
+    rows = placed.collect()
+    assert len({r.most for r in rows}) == 4 and all(r.n <= 2 for r in rows)
+
+
 def test_shards_hold_equal_bytes_and_slots_have_no_gaps(spark):
     docs = corpus(spark, 3000)
     placed = with_slots(kd_tree_shards(docs, shards=5))
