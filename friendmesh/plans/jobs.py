@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from friendmesh.functions.text import tab_line
 from friendmesh.operators import ages as ages_ops
 from friendmesh.operators import approx as approx_ops
-from friendmesh.operators import backtest, erasure, graph, growth, mutual, network, pairs, profiles as profile_ops, ranking, recommend
+from friendmesh.operators import backtest, erasure, graph, growth, mutual, network, pairs, prediction, profiles as profile_ops, ranking, recommend
 from friendmesh.sources import adjacency as adj
 from friendmesh.sources import profiles as prof
 from friendmesh.sources import requests as req
@@ -36,6 +36,8 @@ TOP_K = 20
 FIXED_PAIR = (0, 1)
 # Recommendations are tested on what the exports from this moment on bring.
 BACKTEST_FROM = "2016-06-01 00:00:00"
+# New friendships are learned from the export in which this share of the past lines is reached, and from later ones.
+LEARNING_START = 0.8
 
 
 # ---------------------------------------------------------------- inputs
@@ -281,6 +283,29 @@ def backtest_recommendations(spark: SparkSession, tables_dir: str, since: str =
     return backtest.backtest_recommendations(past, later)
 
 
+def _predicted(spark: SparkSession, tables_dir: str, since: str) -> tuple[DataFrame, DataFrame]:
+    """Friendships predicted from the exports before ``since``, and those exports' lines."""
+    lines = tables.friend_lines(spark, tables_dir).where(F.col("file_modified_at") < F.lit(since))
+    early = F.col("file_modified_at") < lines.agg(F.percentile_approx("file_modified_at", LEARNING_START)).scalar()
+    before, after = (stored(adj.read_adjacency(lines.where(part))) for part in (early, ~early))
+    past = before.unionByName(after)
+    if before.isEmpty():  # all came in one export
+        before, after = prediction.hold_back(after)
+    return prediction.predict_friendships(past, prediction.learn_friendships(before, after)), past
+
+
+def predict_friendships(spark: SparkSession, tables_dir: str, since: str = BACKTEST_FROM) -> DataFrame:
+    """The ten users whom each user will most likely befriend next, learned from the exports before ``since``."""
+    return _predicted(spark, tables_dir, since)[0]
+
+
+def friendship_prediction_hits(spark: SparkSession, tables_dir: str, since: str = BACKTEST_FROM) -> DataFrame:
+    """How many predicted friendships the exports from ``since`` on bring, beside those of the recommendations."""
+    predicted, past = _predicted(spark, tables_dir, since)
+    later = adj.read_adjacency(tables.friend_lines(spark, tables_dir).where(F.col("file_modified_at") >= F.lit(since)))
+    return prediction.prediction_hits(predicted, past, later)
+
+
 def _text_round_trip(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
     replace_text_folder(lines, path)
     back = read_text_folder(spark, path)
