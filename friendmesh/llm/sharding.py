@@ -7,20 +7,21 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from friendmesh.llm.columns import set_apart
-from friendmesh.plans.workspace import shared, stored
+from friendmesh.plans.workspace import stored
 
 SHARDS = 16
 DIMENSIONS = ("source", "lang", "n_chars", "doc_id")
 # A coordinate has VALUE_BITS for the metadata value, then TIE_BITS of a hash that part equal values.
 VALUE_BITS, TIE_BITS = 24, 24
 # Bits settled in one look at the data, and how near to the wanted bytes a cut must come to stop early.
-STEP_BITS, PRECISION = 12, 0.0005
-# Sums that the driver takes in at a time for all parts together, as a power of two.
-SUM_BITS = 20
+STEP_BITS, PRECISION = 16, 0.0005
+# Levels of the tree that are looked up anew from the stored points before the points are stored again.
+LEVELS_KEPT = 4
 
 
 @dataclass
@@ -33,7 +34,13 @@ class Node:
     dimension: int = 0
     below: int = 0  # bytes known to lie under the cut
     cut: int = 0  # lowest coordinate of the upper side
-    shift: int = VALUE_BITS + TIE_BITS
+    shift: int = 0  # the cut is known but for so many bits
+    bins: int = 0  # pieces of so many bits to look at next
+
+    def look_closer(self, bits: int) -> None:
+        """Search the ``bits`` above the cut next, as many of them as one look settles."""
+        self.shift = max(0, bits - STEP_BITS)
+        self.bins = 1 << (bits - self.shift)
 
 
 def text_bytes(text: Column) -> Column:
@@ -41,22 +48,28 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def _with_place(docs: DataFrame, column: str, place: str) -> DataFrame:
-    """``docs`` and, as ``place``, the number of the string ``column``'s value among all its values in order; null has none.
+def _with_places(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``docs`` and, as ``place <column>``, the number of each string column's value among its values in order; null has none.
 
     The values are numbered in ranges, each going on from the one before it, so no
     task has to hold them all.  Spark broadcasts the numbers only if they are small.
     """
-    values = docs.select(F.col(column).alias("_value")).where("_value is not null").distinct()
-    ranges = stored(values.repartitionByRange("_value").withColumn("_range", F.spark_partition_id()))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.groupBy("_range").agg(F.count("*").alias("_n")).select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy("_value"))
-    places = ranges.withColumn("_row", within).join(starts, "_range")
+    if not columns:
+        return docs
+    named = F.explode(F.array(*[F.struct(F.lit(i).alias("_of"), F.col(c).alias("_value")) for i, c in enumerate(columns)]))
+    values = docs.select(named.alias("_named")).select("_named.*").where("_value is not null").distinct()
+    ranges = stored(values.repartitionByRange("_of", "_value").withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy("_of").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("_of", "_range").agg(F.count("*").alias("_n")).select("_of", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_of", "_range").orderBy("_value"))
+    numbered = ranges.withColumn("_row", within).join(starts, ["_of", "_range"])
     # Keys of null values differ, so that a join by shuffle deals them out.
-    places = stored(places.select(F.concat(F.lit("="), "_value").alias("_key"), (F.col("_start") + F.col("_row")).cast("double").alias(place)))
-    key = F.coalesce(F.concat(F.lit("="), column), F.xxhash64("doc_id", "text").cast("string"))
-    return docs.withColumn("_key", key).join(places, "_key", "left").drop("_key")
+    places = stored(numbered.select("_of", F.concat(F.lit("="), "_value").alias("_key"), (F.col("_start") + F.col("_row")).alias("_place")))
+    for i, c in enumerate(columns):
+        key = F.coalesce(F.concat(F.lit("="), c), F.xxhash64("doc_id", "text").cast("string"))
+        own = places.where(F.col("_of") == i).select("_key", F.col("_place").alias(f"place {c}"))
+        docs = docs.withColumn("_key", key).join(own, "_key", "left").drop("_key")
+    return docs
 
 
 def kd_tree_shards(
@@ -76,40 +89,41 @@ def kd_tree_shards(
     Dimensions are numeric or string columns; strings count by their place
     among the column's values.  Equal values, null included, are parted by a
     hash of id and text, so one source may fill many shards.  Only identical
-    rows stay together.  Medians come from histograms: the driver sees a bounded
-    number of sums at a time, never rows.  A ``shard`` column in ``docs`` is
+    rows stay together.  Medians come from histograms that
+    Spark sums up: the driver sees one row for each part, never documents.  A ``shard`` column in ``docs`` is
     replaced; other columns keep their values, whatever their names.
     """
     docs = docs.drop("shard")
     kinds = dict(docs.dtypes)
     plain, restored = set_apart(docs, ["doc_id", "text", *dimensions])
-    numbers = []
-    for i, d in enumerate(dimensions):
-        if kinds[d] == "string":
-            plain = _with_place(plain, d, f"place {i}")
-        numbers.append(F.col(f"place {i}" if kinds[d] == "string" else d).cast("double"))
+    plain = _with_places(plain, [d for d in dimensions if kinds[d] == "string"])
+    values = [F.col(f"place {d}" if kinds[d] == "string" else d).cast("double") for d in dimensions]
     tie = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - TIE_BITS)
-    meta = shared(plain.select(text_bytes(F.col("text")).alias("_size"), tie.alias("_tie"), F.array(*numbers).alias("_values")))
-    ends = meta.agg(F.sum("_size"), *[f(F.col("_values")[i]) for i in range(len(numbers)) for f in (F.min, F.max)]).first()
+    meta = stored(plain.select(text_bytes(F.col("text")).alias("_size"), tie.alias("_tie"), F.array(*values).alias("_values")))
+    ends = meta.agg(F.sum("_size"), *[f(F.col("_values")[i]) for i in range(len(values)) for f in (F.min, F.max)]).first()
     total = ends[0] or 0
     leaves = shards or max(1, math.ceil(total / (target_bytes or total or 1)))
-    spans = [(ends[1 + 2 * i] or 0.0, (ends[2 + 2 * i] or 0.0) - (ends[1 + 2 * i] or 0.0)) for i in range(len(numbers))]
+    lows = [low or 0.0 for low in ends[1::2]]
+    spans = [(high or 0.0) - low for high, low in zip(ends[2::2], lows, strict=True)]
+    # Whole numbers stay as they are where they fit, so that a look at the data finds no gaps between them.
+    most = 2.0**VALUE_BITS - 2
+    scales = [most / s if s and (s > most or kinds[d] in ("float", "double")) else 1.0 for d, s in zip(dimensions, spans, strict=True)]
 
     def coordinates(values: Sequence[Column], hashed: Column) -> Column:
-        scaled = [
-            F.coalesce(((v - low) / span * (2**VALUE_BITS - 2) + 1).cast("long"), F.lit(0)) if span else F.lit(0).cast("long")
-            for v, (low, span) in zip(values, spans, strict=True)
-        ]
+        scaled = [F.coalesce(((v - low) * scale + 1).cast("long"), F.lit(0)) for v, low, scale in zip(values, lows, scales, strict=True)]
         return F.array(*[F.shiftleft(s, TIE_BITS) + hashed for s in scaled])
 
-    points = meta.select("_size", coordinates([F.col("_values")[i] for i in range(len(numbers))], F.col("_tie")).alias("_at"), F.lit(0).alias("shard"))
+    points = meta.select("_size", coordinates([F.col("_values")[i] for i in range(len(values))], F.col("_tie")).alias("_at"), F.lit(0).alias("shard"))
+    widths = [max(1.0, span * scale) for span, scale in zip(spans, scales, strict=True)]
     tree: list[DataFrame] = []
     nodes = [Node(0, leaves, total)]
     while any(n.leaves > 1 for n in nodes):
-        cuts, nodes = _split(points, nodes, len(numbers))
+        cuts, nodes = _split(points, nodes, widths)
         tree.append(cuts)
-        points = shared(_descend(points, cuts))
-    placed = plain.withColumn("_at", coordinates(numbers, tie)).withColumn("shard", F.lit(0))
+        points = _descend(points, cuts)
+        if len(tree) % LEVELS_KEPT == 0 and any(n.leaves > 1 for n in nodes):
+            points = stored(points)
+    placed = plain.withColumn("_at", coordinates(values, tie)).withColumn("shard", F.lit(0))
     for cuts in tree:
         placed = _descend(placed, cuts)
     return restored(placed, "shard")
@@ -122,60 +136,75 @@ def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     return joined.withColumn("shard", F.when(upper, F.col("_next")).otherwise(F.col("shard"))).drop(*cuts.columns)
 
 
-def _split(points: DataFrame, nodes: list[Node], dimensions: int) -> tuple[DataFrame, list[Node]]:
-    """Split every part of more than one shard; returns the cuts and the parts after them."""
+def _small_table(spark: SparkSession, **columns: tuple[pa.DataType, list]) -> DataFrame:
+    """A table of the driver's own numbers; made by Arrow, it needs no job to be broadcast."""
+    return spark.createDataFrame(pa.table({name: pa.array(values, kind) for name, (kind, values) in columns.items()}))
+
+
+def _split(points: DataFrame, nodes: list[Node], widths: Sequence[float]) -> tuple[DataFrame, list[Node]]:
+    """Split every part of more than one shard; returns the cuts and the parts after them.
+
+    ``widths`` are those of the whole corpus, by dimension.
+    """
     spark = points.sparkSession
-    at = [F.col("_at")[i] for i in range(dimensions)]
-    widths = {
-        r["shard"]: [r[f"_{i}"] for i in range(dimensions)]
-        for r in points.groupBy("shard").agg(*[(F.max(F.shiftright(a, TIE_BITS)) - F.min(F.shiftright(a, TIE_BITS))).alias(f"_{i}") for i, a in enumerate(at)]).collect()
-    }
+    dimensions = range(len(widths))
+    ends = [f(F.col("_at")[i]).alias(f"{name}{i}") for i in dimensions for name, f in (("low", F.min), ("high", F.max))]
+    boxes = {r["shard"]: r for r in points.groupBy("shard").agg(*ends).collect()}
     open_ = [n for n in nodes if n.leaves > 1]
+    search = []
     for n in open_:
-        width = widths.get(n.shard, [0] * dimensions)
-        n.dimension, n.below, n.cut, n.shift = width.index(max(width)), 0, 0, VALUE_BITS + TIE_BITS
+        n.dimension = n.below = n.cut = 0
+        if n.shard in boxes:
+            box = boxes[n.shard]
+            n.dimension = max(dimensions, key=lambda i: ((box[f"high{i}"] >> TIE_BITS) - (box[f"low{i}"] >> TIE_BITS)) / widths[i])
+            n.cut = box[f"low{n.dimension}"]
+            n.look_closer((box[f"high{n.dimension}"] - n.cut).bit_length())
+            search.append(n)
     wanted = {n.shard: n.size * (n.leaves // 2) / n.leaves for n in open_}
-    search = open_
     while search:
-        # All parts still searched have settled the same number of bits.
-        bits = min(search[0].shift, STEP_BITS, max(1, SUM_BITS - len(search).bit_length()))
-        for n in search:
-            n.shift -= bits
-        state = spark.createDataFrame([(n.shard, n.dimension, n.cut, n.shift) for n in search], "_part int, _dimension int, _low long, _shift int")
-        coordinate = F.get("_at", F.col("_dimension"))
-        bin_ = F.expr("shiftright(_value - _low, _shift)")
+        state = _small_table(
+            spark,
+            _part=(pa.int32(), [n.shard for n in search]),
+            _dimension=(pa.int32(), [n.dimension for n in search]),
+            _low=(pa.int64(), [n.cut for n in search]),
+            _shift=(pa.int32(), [n.shift for n in search]),
+            _bins=(pa.int64(), [n.bins for n in search]),
+            _wanted=(pa.float64(), [wanted[n.shard] - n.below for n in search]),
+        )
         sums = (
             points.join(F.broadcast(state), F.col("shard") == F.col("_part"))
-            .withColumn("_value", coordinate)
-            .select("shard", "_size", bin_.alias("_bin"))
-            .where(F.col("_bin").between(0, 2**bits - 1))
-            .groupBy("shard", "_bin")
+            .withColumn("_bin", F.expr("shiftright(get(_at, _dimension) - _low, _shift)"))
+            .where("_bin >= 0 and _bin < _bins")
+            .groupBy("shard", "_bin", "_wanted")
             .agg(F.sum("_size").alias("_bytes"))
-            .orderBy("shard", "_bin")
-            .collect()
         )
-        bins: dict[int, list[tuple[int, int]]] = {}
-        for r in sums:
-            bins.setdefault(r["shard"], []).append((r["_bin"], r["_bytes"]))
+        # A part has at most 2 ** STEP_BITS sums to add up.
+        so_far = F.sum("_bytes").over(Window.partitionBy("shard").orderBy("_bin"))
+        reached = sums.withColumn("_to", so_far).where("_to >= _wanted and _to - _bytes < _wanted")
+        found = {r["shard"]: r for r in reached.collect()}
         again = []
         for n in search:
-            for b, size in bins.get(n.shard, []):
-                if n.below + size >= wanted[n.shard]:
-                    n.cut += b << n.shift
-                    if n.shift and size > PRECISION * n.size:
-                        again.append(n)
-                    elif wanted[n.shard] - n.below > size / 2:
-                        n.cut, n.below = n.cut + (1 << n.shift), n.below + size
-                    break
-                n.below += size
+            bin_, size = found[n.shard]["_bin"], found[n.shard]["_bytes"]
+            n.cut += bin_ << n.shift
+            n.below += found[n.shard]["_to"] - size
+            if n.shift and size > PRECISION * n.size:
+                n.look_closer(n.shift)
+                again.append(n)
+            elif wanted[n.shard] - n.below > size / 2:
+                n.cut, n.below = n.cut + (1 << n.shift), n.below + size
         search = again
     after = [n for n in nodes if n.leaves == 1]
-    rows = []
     for n in open_:
         left = n.leaves // 2
-        rows.append((n.shard, n.dimension, n.cut, n.shard + left))
         after += [Node(n.shard, left, n.below), Node(n.shard + left, n.leaves - left, n.size - n.below)]
-    return spark.createDataFrame(rows, "_part int, _dimension int, _cut long, _next int"), after
+    cuts = _small_table(
+        spark,
+        _part=(pa.int32(), [n.shard for n in open_]),
+        _dimension=(pa.int32(), [n.dimension for n in open_]),
+        _cut=(pa.int64(), [n.cut for n in open_]),
+        _next=(pa.int32(), [n.shard + n.leaves // 2 for n in open_]),
+    )
+    return cuts, after
 
 
 def with_slots(placed: DataFrame, pieces: int = 64) -> DataFrame:
@@ -184,7 +213,7 @@ def with_slots(placed: DataFrame, pieces: int = 64) -> DataFrame:
     Rows are numbered in ``pieces`` of each shard at once, which start where
     the ones before them end, so no task holds a whole shard.
     """
-    rows = shared(placed.withColumn("_piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces))))
+    rows = stored(placed.withColumn("_piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces))))
     counts = rows.groupBy("shard", "_piece").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("shard").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("shard", "_piece", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
