@@ -30,3 +30,16 @@ def test_distinct_users_and_list_sizes(spark):
     assert abs(got - exact_users) <= 0.02 * exact_users
     sizes = {r.user_id: r.approx_candidates for r in approx.approx_candidate_list_sizes(adj).collect()}
     assert sizes == {u: float(len(v)) for u, v in bf.recommend(rows).items()}
+
+
+def test_list_sizes_from_small_sketches(spark):
+    rows = hub_rows(seed=17, n=1500, hub=1200)
+    # This user lists nearly everyone who shares the hub's list, so that few candidates remain.
+    listed = rows[0][2]
+    rows.append((999, listed[0], listed[5:]))
+    exact = {u: len(v) for u, v in bf.recommend(rows).items()}
+    got = {r.user_id: r.approx_candidates for r in approx.approx_candidate_list_sizes(adjacency_df(spark, rows), lg_entries=9).collect()}
+    assert got.keys() == exact.keys()
+    assert got[listed[0]] == exact[listed[0]] < 100
+    assert all(abs(got[u] - n) <= (0.2 * n if n >= 256 else 0) for u, n in exact.items())
+    assert any(got[u] != n for u, n in exact.items())
