@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from friendmesh.llm.labels import in_fold, labelled_sample
-from friendmesh.llm.words import LOWER, TERM_BYTES, find_words, fold_accents, text_slices
+from friendmesh.llm.words import LOWER, NO_LETTER, TERM_BYTES, find_words, text_slices, without_accents
 from friendmesh.plans.workspace import shared
 
 HELD_OUT = (4, 2)
@@ -45,9 +45,11 @@ _ADDRESSED = re.compile(r"\b(?:you|your|you're|du|dich|dein|ihr|tu|toi|vous|tú|
 class TermMatcher:
     """A table that reads words byte by byte and tells the terms within one edit.
 
+    An edit is a letter too many, missing or wrong, or two neighbours swapped.
+
     It is the deterministic form of the lexicon's trie intersected with
     Levenshtein automata: a state is a set of trie nodes with the edits spent
-    on the way there.  State 0 is dead, state 1 the start.
+    on the way there and, between two swapped letters, the one still to come.  State 0 is dead, state 1 the start.
     """
 
     classes: np.ndarray  # class of each byte; 0 is any byte that no term has
@@ -71,13 +73,15 @@ class TermMatcher:
 def build_matcher(terms: Sequence[str], stems: bool = False) -> TermMatcher:
     """The matcher for ``terms``, or for words that begin with them if they are ``stems``.
 
-    Capitals in texts count as small letters.
+    Capitals in texts count as small letters.  Terms are matched without their
+    accents, in texts that :func:`without_accents` has read.
     """
     children: list[dict[int, int]] = [{}]
     ends: dict[int, int] = {}
     for term in terms:
         node = 0
-        for byte in term.encode():
+        letters = without_accents(np.frombuffer(term.encode(), np.uint8))
+        for byte in letters[letters != NO_LETTER].tolist():
             if byte not in children[node]:
                 children[node][byte] = len(children)
                 children.append({})
@@ -86,28 +90,42 @@ def build_matcher(terms: Sequence[str], stems: bool = False) -> TermMatcher:
     alphabet = sorted({byte for c in children for byte in c})
     classes = np.zeros(256, np.int64)
     classes[alphabet] = np.arange(1, len(alphabet) + 1)
+    classes = classes[LOWER]
+    classes[NO_LETTER] = len(alphabet) + 1
+    # A spot is a node and the letter that a swap still owes, -1 for none.
+    Spot = tuple[int, int]
 
-    def closed(spots: dict[int, int]) -> frozenset[tuple[int, int]]:
+    def closed(spots: dict[Spot, int]) -> frozenset[tuple[Spot, int]]:
         """Add the nodes reached by leaving out a letter of the term."""
         out = dict(spots)
-        for node, spent in spots.items():
+        for (node, _), spent in spots.items():
             if spent == 0:
                 for child in children[node].values():
-                    out[child] = min(out.get(child, 1), 1)
+                    out.setdefault((child, -1), 1)
         return frozenset(out.items())
 
-    def step(state: frozenset[tuple[int, int]], byte: int) -> frozenset[tuple[int, int]]:
-        out: dict[int, int] = {}
-        for node, spent in state:
+    def step(state: frozenset[tuple[Spot, int]], byte: int) -> frozenset[tuple[Spot, int]]:
+        out: dict[Spot, int] = {}
+
+        def reach(node: int, owed: int, spent: int) -> None:
+            if spent <= 1:
+                out[node, owed] = min(out.get((node, owed), 1), spent)
+
+        for (node, owed), spent in state:
+            if owed >= 0:
+                if byte == owed:
+                    reach(node, -1, spent)
+                continue
             if stems and node in ends:
-                out[node] = min(out.get(node, 1), spent)
-            reached = [(child, spent) if b == byte else (child, spent + 1) for b, child in children[node].items()]
-            for at, cost in [*reached, (node, spent + 1)]:
-                if cost <= 1:
-                    out[at] = min(out.get(at, 1), cost)
+                reach(node, -1, spent)
+            reach(node, -1, spent + 1)
+            for b, child in children[node].items():
+                reach(child, -1, spent + (b != byte))
+                if b != byte and byte in children[child]:
+                    reach(children[child][byte], b, spent + 1)
         return closed(out)
 
-    start = closed({0: 0})
+    start = closed({(0, -1): 0})
     number = {frozenset(): 0, start: 1}
     rows, queue = [[0] * (len(alphabet) + 1)], [start]
     for state in queue:  # grows while new states are found
@@ -121,9 +139,10 @@ def build_matcher(terms: Sequence[str], stems: bool = False) -> TermMatcher:
         rows.append(row)
     edits = np.full(len(number), -1, np.int8)
     for state, i in number.items():
-        near = [spent for node, spent in state if node in ends and (spent == 0 or ends[node] >= FUZZY_LETTERS)]
+        near = [spent for (node, owed), spent in state if owed < 0 and node in ends and (spent == 0 or ends[node] >= FUZZY_LETTERS)]
         edits[i] = min(near, default=-1)
-    return TermMatcher(classes[LOWER], np.array(rows), edits)
+    # What is no letter leaves every state as it is.
+    return TermMatcher(classes, np.column_stack([rows, np.arange(len(rows))]), edits)
 
 
 def context_score(before: str, after: str) -> tuple[float, bool]:
@@ -143,11 +162,11 @@ MEASURES = 12
 
 def toxicity_measures(matchers: Sequence[TermMatcher], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A row for each text: what its abusive terms come to, by matcher, spelling and context."""
-    data = fold_accents(data)
+    plain = without_accents(data)
     words = find_words(data, offsets, TERM_BYTES)
     out = np.zeros((len(offsets) - 1, MEASURES))
     for k, matcher in enumerate(matchers):
-        edits = matcher.match(data, words.start, words.length)
+        edits = matcher.match(plain, words.start, words.length)
         own = out[:, 5 * k : 5 * k + 5]  # exact, misspelled, cited; scores of the exact and of the misspelled
         for i in np.flatnonzero(edits >= 0):
             row = words.row[i]
@@ -221,11 +240,19 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", held_out: tuple[int, int] = HELD_OUT, rows: int = TRAINING_DOCUMENTS
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    held_out: tuple[int, int] = HELD_OUT,
+    rows: int = TRAINING_DOCUMENTS,
+    lexicon: Sequence[str] = LEXICON,
 ) -> ToxicityModel:
-    """Learn stems and weights from at most ``rows`` labelled documents outside the ``held_out`` fold."""
+    """Learn stems and weights from at most ``rows`` labelled documents outside the ``held_out`` fold.
+
+    ``lexicon`` lists abusive terms in small letters, with or without accents.
+    """
     sample = shared(labelled_sample(docs, labels, label, held_out, rows))
-    matchers = [build_matcher(LEXICON), build_matcher(learn_stems(sample), stems=True)]
+    matchers = [build_matcher(lexicon), build_matcher(learn_stems(sample), stems=True)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,6 +8,7 @@ of its own), so memory stays bounded however long the texts are.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,6 +59,24 @@ def fold_accents(data: np.ndarray) -> np.ndarray:
     return out
 
 
+# UTF-8 writes À to ÿ as the byte C3 and one of these; the letters under their accents, 0 where there is no such letter.
+_UNACCENTED = np.zeros(256, np.uint8)
+for _code in range(0xC0, 0x100):
+    _base = unicodedata.normalize("NFD", chr(_code))
+    _UNACCENTED[_code - 0x40] = ord(_base[0]) if len(_base) > 1 else 0
+# Stands before a letter that lost its accent; no UTF-8 text has this byte.
+NO_LETTER = 0xFF
+
+
+def without_accents(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the letters À to ÿ replaced by ``NO_LETTER`` and the plain letter, so that lengths stay."""
+    out = data.copy()
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (_UNACCENTED[data[1:]] > 0))
+    out[accented] = NO_LETTER
+    out[accented + 1] = _UNACCENTED[data[accented + 1]]
+    return out
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, UTF-8 bytes, offsets within them) of consecutive texts; null is empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -7,13 +7,16 @@ import numpy as np
 from friendmesh.llm.neighbours import nearest_neighbours
 from friendmesh.llm.quality import fit_attention, good_documents, score_quality, train_quality_model
 from friendmesh.llm.toxicity import build_matcher, context_score, score_toxicity, train_toxicity_model
+from friendmesh.llm.words import without_accents
 
 
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
     if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
+        wrong = [i for i, (x, y) in enumerate(zip(a, b, strict=True)) if x != y]
+        swapped = len(wrong) == 2 and wrong[1] == wrong[0] + 1 and a[wrong[0]] + a[wrong[1]] == b[wrong[1]] + b[wrong[0]]
+        return len(wrong) <= 1 or swapped
     return any(a == b[:i] + b[i + 1 :] for i in range(len(b))) and len(b) - len(a) == 1
 
 
@@ -21,6 +24,7 @@ def test_matcher_finds_what_is_one_edit_away():
     terms, rng = ["idiot", "moron", "crap", "trash"], random.Random(1)
     matcher, stems = build_matcher(terms), build_matcher(terms, stems=True)
     words = {t[:i] + c + t[j:] for t in terms for i in range(len(t) + 1) for j in (i, i + 1, i + 2) for c in ("", "x", "o")} - {""}
+    words |= {t[:i] + t[i + 1] + t[i] + t[i + 2 :] for t in terms for i in range(len(t) - 1)}
     words |= {"".join(rng.choice("idotmrncapsh") for _ in range(rng.randint(1, 7))) for _ in range(3000)} | {"IDIOT", "idiotic", "trashy"}
     for word in words:
         data = np.frombuffer(word.encode(), np.uint8)
@@ -31,6 +35,14 @@ def test_matcher_finds_what_is_one_edit_away():
         assert (begins == 0) == any(low.startswith(t) for t in terms), word
 
 
+def test_accents_do_not_hide_a_term():
+    matcher = build_matcher(["estúpido", "crétin", "débile", "moron"])
+    expected = {"estupido": 0, "ESTÚPIDO": 0, "cretin": 0, "crétin": 0, "debile": 0, "móron": 0, "mörno": 1, "débil": 1, "дебил": -1, "ñandu": -1}
+    for word, edits in expected.items():
+        data = without_accents(np.frombuffer(word.encode(), np.uint8))
+        assert matcher.match(data, np.array([0]), np.array([len(data)]))[0] == edits, word
+
+
 def test_quoting_counts_less_than_abuse():
     assert context_score('she called him "an ', '" once')[0] < context_score("he is an ", " ok")[0] < context_score("you are an ", "")[0]
 
