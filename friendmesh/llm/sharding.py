@@ -7,7 +7,6 @@ import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,7 +114,7 @@ def kd_tree_shards(
 
     points = meta.select("_size", coordinates([F.col("_values")[i] for i in range(len(values))], F.col("_tie")).alias("_at"), F.lit(0).alias("shard"))
     widths = [max(1.0, span * scale) for span, scale in zip(spans, scales, strict=True)]
-    tree: list[DataFrame] = []
+    tree: list[list[Node]] = []
     nodes = [Node(0, leaves, total)]
     while any(n.leaves > 1 for n in nodes):
         cuts, nodes = _split(points, nodes, widths)
@@ -129,24 +128,28 @@ def kd_tree_shards(
     return restored(placed, "shard")
 
 
-def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Move every row from its part to the half it belongs to; ``cuts`` has a row for each part."""
-    upper = F.get("_at", F.col("_dimension")) >= F.col("_cut")
-    joined = points.join(F.broadcast(cuts), F.col("shard") == F.col("_part"), "left")
-    return joined.withColumn("shard", F.when(upper, F.col("_next")).otherwise(F.col("shard"))).drop(*cuts.columns)
+def _by_part(nodes: Sequence[Node], values: Sequence[float], kind: str, other: int = 0) -> Column:
+    """The value of each row's part; ``values`` has one for each of ``nodes``, and rows of other parts get ``other``.
+
+    A constant list is looked up by ``shard``, so no row goes through a join for it.
+    """
+    of = {n.shard: value for n, value in zip(nodes, values, strict=True)}
+    listed = F.lit(",".join(str(of.get(part, other)) for part in range(max(of) + 1)))
+    return F.coalesce(F.get(F.split(listed, ",").cast(f"array<{kind}>"), F.col("shard")), F.lit(other))
 
 
-def _small_table(spark: SparkSession, **columns: tuple[pa.DataType, list]) -> DataFrame:
-    """A table of the driver's own numbers; made by Arrow, it needs no job to be broadcast."""
-    return spark.createDataFrame(pa.table({name: pa.array(values, kind) for name, (kind, values) in columns.items()}))
+def _descend(points: DataFrame, cuts: list[Node]) -> DataFrame:
+    """Move every row from its part to the half it belongs to; ``cuts`` are the parts that are cut."""
+    upper = F.get("_at", _by_part(cuts, [n.dimension for n in cuts], "int")) >= _by_part(cuts, [n.cut for n in cuts], "bigint")
+    further = F.when(upper, _by_part(cuts, [n.leaves // 2 for n in cuts], "int")).otherwise(0)
+    return points.withColumn("shard", F.col("shard") + further)
 
 
-def _split(points: DataFrame, nodes: list[Node], widths: Sequence[float]) -> tuple[DataFrame, list[Node]]:
-    """Split every part of more than one shard; returns the cuts and the parts after them.
+def _split(points: DataFrame, nodes: list[Node], widths: Sequence[float]) -> tuple[list[Node], list[Node]]:
+    """Split every part of more than one shard; returns the parts with their cuts, and the parts after them.
 
     ``widths`` are those of the whole corpus, by dimension.
     """
-    spark = points.sparkSession
     dimensions = range(len(widths))
     ends = [f(F.col("_at")[i]).alias(f"{name}{i}") for i in dimensions for name, f in (("low", F.min), ("high", F.max))]
     boxes = {r["shard"]: r for r in points.groupBy("shard").agg(*ends).collect()}
@@ -162,21 +165,15 @@ def _split(points: DataFrame, nodes: list[Node], widths: Sequence[float]) -> tup
             search.append(n)
     wanted = {n.shard: n.size * (n.leaves // 2) / n.leaves for n in open_}
     while search:
-        state = _small_table(
-            spark,
-            _part=(pa.int32(), [n.shard for n in search]),
-            _dimension=(pa.int32(), [n.dimension for n in search]),
-            _low=(pa.int64(), [n.cut for n in search]),
-            _shift=(pa.int32(), [n.shift for n in search]),
-            _bins=(pa.int64(), [n.bins for n in search]),
-            _wanted=(pa.float64(), [wanted[n.shard] - n.below for n in search]),
-        )
+        low, shift, bins = (_by_part(search, v, "bigint") for v in ([n.cut for n in search], [n.shift for n in search], [n.bins for n in search]))
+        at = F.get("_at", _by_part(search, [n.dimension for n in search], "int"))
         sums = (
-            points.join(F.broadcast(state), F.col("shard") == F.col("_part"))
-            .withColumn("_bin", F.expr("shiftright(get(_at, _dimension) - _low, _shift)"))
+            points.select("shard", "_size", (at - low).alias("_above"), shift.cast("int").alias("_shift"), bins.alias("_bins"))
+            .withColumn("_bin", F.expr("shiftright(_above, _shift)"))
             .where("_bin >= 0 and _bin < _bins")
-            .groupBy("shard", "_bin", "_wanted")
+            .groupBy("shard", "_bin")
             .agg(F.sum("_size").alias("_bytes"))
+            .withColumn("_wanted", _by_part(search, [wanted[n.shard] - n.below for n in search], "double"))
         )
         # A part has at most 2 ** STEP_BITS sums to add up.
         so_far = F.sum("_bytes").over(Window.partitionBy("shard").orderBy("_bin"))
@@ -197,14 +194,7 @@ def _split(points: DataFrame, nodes: list[Node], widths: Sequence[float]) -> tup
     for n in open_:
         left = n.leaves // 2
         after += [Node(n.shard, left, n.below), Node(n.shard + left, n.leaves - left, n.size - n.below)]
-    cuts = _small_table(
-        spark,
-        _part=(pa.int32(), [n.shard for n in open_]),
-        _dimension=(pa.int32(), [n.dimension for n in open_]),
-        _cut=(pa.int64(), [n.cut for n in open_]),
-        _next=(pa.int32(), [n.shard + n.leaves // 2 for n in open_]),
-    )
-    return cuts, after
+    return open_, after
 
 
 def with_slots(placed: DataFrame, pieces: int = 64) -> DataFrame:

@@ -95,6 +95,13 @@ def test_long_names_of_sources_part_like_short_ones(spark):
     assert len({r.most for r in rows}) == 4 and all(r.n <= 2 for r in rows)
 
 
+def test_documents_reach_their_shard_without_joins(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a"), F.col("id").cast("int")).alias("text"))
+    placed = kd_tree_shards(docs, dimensions=("doc_id",), shards=8)
+    assert placed.select("shard").distinct().count() == 8
+    assert "Join" not in placed._jdf.queryExecution().toString()
+
+
 def test_shards_hold_equal_bytes_and_slots_have_no_gaps(spark):
     docs = corpus(spark, 3000)
     placed = with_slots(kd_tree_shards(docs, shards=5))
