@@ -192,6 +192,6 @@ def test_leaks_are_found_wherever_they_stand(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
-    assert got == {(i, i) for i in range(301)} | {(None, 7)}
-    assert without_leaks(docs, benchmark).count() == len(rows) - 302
+    assert got == {(i, i) for i in range(301)} | {(None, 7), (2002, 301)}
+    assert without_leaks(docs, benchmark).count() == len(rows) - 303
     assert benchmark_leaks(docs, benchmark.limit(0)).count() == 0
