@@ -218,3 +218,22 @@ def test_avg_friend_age_resumes(spark, scratch):
     got = {r.user_id: (r.avg_age, r.n_ages) for r in stream_jobs.run_avg_friend_age(spark, landing, ages, table, ck).collect()}
     # 0 lists 1 2 3 twice; 1 lists 2 and, later, 3; 2 lists 1 4 and, after the restart, 5; user 0 has no age
     assert {u: got[u] for u in (0, 1, 2, 4, 5)} == {0: (20.0, 6), 1: (25.0, 2), 2: (100 / 3, 3), 4: (35.0, 2), 5: (40.0, 1)}
+
+
+def batches(checkpoint):
+    return len([name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()])
+
+
+@pytest.fixture()
+def landed(spark, scratch):
+    """A folder with three small exports, and folders for a stream's table and progress."""
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, EXPORTS)
+    return landing, os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+
+
+def test_small_exports_are_judged_together(spark, landed):
+    found = stream_jobs.run_line_quarantine(spark, *landed)
+    assert [r.line for r in found.orderBy("line_id").collect()] == ["x\t1", "3\t1,,2"]
+    assert batches(landed[2]) == 1
