@@ -33,7 +33,7 @@ def upsert_latest_profiles(table: SnapshotTable, rows: DataFrame, version: int)
 
 
 def stream_latest_profiles(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Upsert profile files from ``landing_dir`` as they land; return the table.
 

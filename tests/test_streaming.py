@@ -237,3 +237,12 @@ def test_small_exports_are_judged_together(spark, landed):
     found = stream_jobs.run_line_quarantine(spark, *landed)
     assert [r.line for r in found.orderBy("line_id").collect()] == ["x\t1", "3\t1,,2"]
     assert batches(landed[2]) == 1
+
+
+def test_small_profile_exports_are_loaded_together(spark, scratch):
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    os.makedirs(landing)
+    # Profile lines made up for this test.
+    land(spark, landing, [("users/a.csv", ["1,Old,,,,,,,,1/2/1990"]), ("users/b.csv", ["1,New,,,,,,,,1/2/1990"])])
+    assert [r.name for r in stream_latest_profiles(spark, landing, os.path.join(scratch, "table"), ck).collect()] == ["New"]
+    assert batches(ck) == 1
