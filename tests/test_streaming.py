@@ -246,3 +246,11 @@ def test_small_profile_exports_are_loaded_together(spark, scratch):
     land(spark, landing, [("users/a.csv", ["1,Old,,,,,,,,1/2/1990"]), ("users/b.csv", ["1,New,,,,,,,,1/2/1990"])])
     assert [r.name for r in stream_latest_profiles(spark, landing, os.path.join(scratch, "table"), ck).collect()] == ["New"]
     assert batches(ck) == 1
+
+
+def test_ages_of_small_exports_are_added_together(spark, landed):
+    ages = spark.createDataFrame([(1, 20), (2, 40)], "user_id long, age int")
+    landing, table, ck = landed
+    means = {r.user_id: (r.avg_age, r.n_ages) for r in stream_jobs.run_avg_friend_age(spark, landing, ages, table, ck).collect()}
+    assert means == {0: (30.0, 4), 1: (40.0, 1), 2: (20.0, 1), 4: (40.0, 1)}
+    assert batches(ck) == 1
