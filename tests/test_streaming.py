@@ -254,3 +254,9 @@ def test_ages_of_small_exports_are_added_together(spark, landed):
     means = {r.user_id: (r.avg_age, r.n_ages) for r in stream_jobs.run_avg_friend_age(spark, landing, ages, table, ck).collect()}
     assert means == {0: (30.0, 4), 1: (40.0, 1), 2: (20.0, 1), 4: (40.0, 1)}
     assert batches(ck) == 1
+
+
+def test_degrees_of_small_exports_are_counted_together(spark, landed):
+    degrees = stream_jobs.run_user_degrees(spark, *landed)
+    assert as_sorted(degrees) == as_sorted(jobs.user_degrees(spark, batch_dir(spark, EXPORTS)))
+    assert batches(landed[2]) <= 2  # the second has no files
