@@ -260,3 +260,9 @@ def test_degrees_of_small_exports_are_counted_together(spark, landed):
     degrees = stream_jobs.run_user_degrees(spark, *landed)
     assert as_sorted(degrees) == as_sorted(jobs.user_degrees(spark, batch_dir(spark, EXPORTS)))
     assert batches(landed[2]) <= 2  # the second has no files
+
+
+def test_recommendations_take_small_exports_together(spark, landed):
+    found = stream_jobs.run_recommend_friends(spark, *landed)
+    assert as_sorted(found) == as_sorted(jobs.recommend_friends(spark, batch_dir(spark, EXPORTS)))
+    assert batches(landed[2]) == 1
