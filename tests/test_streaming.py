@@ -266,3 +266,10 @@ def test_recommendations_take_small_exports_together(spark, landed):
     found = stream_jobs.run_recommend_friends(spark, *landed)
     assert as_sorted(found) == as_sorted(jobs.recommend_friends(spark, batch_dir(spark, EXPORTS)))
     assert batches(landed[2]) == 1
+
+
+@pytest.mark.parametrize(("files_per_batch", "expected"), [(None, 1), (1, 3)])
+def test_a_refresh_logs_changes_by_batch_or_by_file(spark, landed, files_per_batch, expected):
+    store = refresh_recommendations(spark, *landed, files_per_batch=files_per_batch)
+    assert as_sorted(store.read()) == as_sorted(jobs.recommend_friends(spark, batch_dir(spark, EXPORTS)))
+    assert batches(landed[2]) == expected
