@@ -79,7 +79,7 @@ def run_mutual_friends_report(
     """Process every landed file of both folders not yet seen; return the store (``read()``, ``quarantine()``).
 
     Both folders are one query with one checkpoint, so that a batch holds the
-    next file of each, and a stop between the two can lose neither.
+    next files of each, and a stop between the two can lose neither.
     """
     store = MutualFriendsStore(spark, state_dir)
     writer = _writer(spark, lines_dir, requests_dir, store).option("checkpointLocation", checkpoint_dir)

@@ -273,3 +273,11 @@ def test_a_refresh_logs_changes_by_batch_or_by_file(spark, landed, files_per_bat
     store = refresh_recommendations(spark, *landed, files_per_batch=files_per_batch)
     assert as_sorted(store.read()) == as_sorted(jobs.recommend_friends(spark, batch_dir(spark, EXPORTS)))
     assert batches(landed[2]) == expected
+
+
+def test_a_report_takes_small_exports_together(spark, landed, tmp_path):
+    landing, state, ck = landed
+    asked = str(tmp_path / "asked")
+    spark.createDataFrame([(1, "0", "2", BASE_TS)], REQUESTS).coalesce(1).write.parquet(asked)
+    assert [r.mutual_friends for r in run_mutual_friends_report(spark, landing, asked, state, ck).read().collect()] == [[1]]
+    assert batches(ck) == 1
