@@ -61,8 +61,8 @@ def _slices(ids: str, block_entries: int) -> Column:
 
 
 def _owner_lists(adjacency: DataFrame, block_entries: int) -> DataFrame:
-    """A row for each owner: user_id, blocks of the merged list: how often (entries) the owner lists each of some ids."""
-    alike = friend_multiplicities(adjacency).groupBy("user_id", "entries").agg(F.collect_list("friend_id").alias("ids"))
+    """A row for each owner: user_id, blocks of the merged list: how often (entries) the owner lists each of some ids, in order."""
+    alike = friend_multiplicities(adjacency).groupBy("user_id", "entries").agg(F.sort_array(F.collect_list("friend_id")).alias("ids"))
     blocks = alike.select("user_id", "entries", F.explode(_slices("ids", block_entries)).alias("ids"))
     return blocks.groupBy("user_id").agg(F.collect_list(F.struct("entries", "ids")).alias("blocks"))
 
@@ -70,44 +70,89 @@ def _owner_lists(adjacency: DataFrame, block_entries: int) -> DataFrame:
 def _line_lists(adjacency: DataFrame, block_entries: int) -> DataFrame:
     """The same for each line by itself, its repeated entries staying repeated."""
     once = F.lit(1).cast("bigint").alias("entries")
-    return adjacency.select("user_id", F.transform(_slices("friends", block_entries), lambda ids: F.struct(once, ids.alias("ids"))).alias("blocks"))
+    ordered = adjacency.select("user_id", F.sort_array("friends").alias("friends"))
+    return ordered.select("user_id", F.transform(_slices("friends", block_entries), lambda ids: F.struct(once, ids.alias("ids"))).alias("blocks"))
 
 
-def _counted(lists: DataFrame, pair_budget: int, open_only: bool, whole_users: bool = False) -> DataFrame:
-    """user_id, candidate_id, n for different ids on one of ``lists``; ``open_only`` leaves out candidates whom the user lists.
+def _list_length() -> Column:
+    return F.aggregate("blocks", F.lit(0).cast("bigint"), lambda n, block: n + F.size(block["ids"]))
+
+
+def _tasks(lists: DataFrame) -> int:
+    """Enough tasks for each to make about ``PAIR_BUDGET`` pairs."""
+    pairs = lists.agg(F.sum((_list_length() * _list_length()).cast("double"))).first()[0] or 0
+    return max(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIR_BUDGET))
+
+
+def _busy_users(lists: DataFrame, pair_budget: int) -> DataFrame:
+    """Users with more than ``pair_budget`` pairs, and how many tasks to deal each to: user_id, _parts."""
+    held = lists.select(F.explode(F.flatten("blocks.ids")).alias("user_id"), _list_length().alias("_length"))
+    parts = F.ceil(F.sum("_length") / pair_budget).cast("int").alias("_parts")
+    return held.groupBy("user_id").agg(parts).where("_parts > 1")
+
+
+def _two_blocks(lists: DataFrame) -> DataFrame:
+    """Every two blocks of every list: _a, _b, weight of their pairs, and _same for a block with itself."""
+    # They are dealt out by themselves, so that a very long list is sent by many tasks.
+    two = lists.select("blocks", F.posexplode("blocks").alias("_i", "_a")).select("_i", "_a", F.posexplode("blocks").alias("_j", "_b"))
+    dealt = two.repartition(F.xxhash64("_a", "_b"))
+    return dealt.select("_a", "_b", (F.col("_a.entries") * F.col("_b.entries")).alias("weight"), F.expr("_i = _j").alias("_same"))
+
+
+def _shares_with_own(lists: DataFrame) -> DataFrame:
+    """user_id, weight, ids: each block of every list that holds the user, and with weight 0 those of the user's own list."""
+    shares = _two_blocks(lists).select(F.explode("_a.ids").alias("user_id"), "weight", F.col("_b.ids").alias("ids"))
+    return shares.unionByName(lists.select("user_id", F.lit(0).cast("bigint").alias("weight"), F.explode("blocks.ids").alias("ids")))
+
+
+def _open_counts(shares: DataFrame) -> DataFrame:
+    """user_id, candidate_id, n for different ids, without candidates whom the user lists."""
+    rows = shares.select("user_id", "weight", F.explode("ids").alias("candidate_id")).where("user_id != candidate_id")
+    counts = rows.groupBy("user_id", "candidate_id").agg(F.sum("weight").alias("n"), F.min("weight").alias("_least"))
+    return counts.where("_least > 0").select("user_id", "candidate_id", "n")
+
+
+def _counted_by_user(lists: DataFrame) -> DataFrame:
+    """user_id, candidate_id, n for different ids on one of the stored ``lists``, without candidates whom the user lists.
 
     Every user gets the lists that hold the user, as arrays.  They are paired and
     counted in the task that they are sent to, so the pairs themselves, by far the most
-    rows, are never shuffled.  There are enough tasks for each to make about
-    ``PAIR_BUDGET`` pairs.  A user with more than ``pair_budget`` is dealt to several,
-    each for its own part of the candidates, but with ``whole_users`` a user's rows stay together,
-    and what is then grouped by user needs no shuffle.
+    rows, are never shuffled.  A user's rows stay together, and what is then grouped by user
+    needs no shuffle.
     """
-    spark = lists.sparkSession
-    lists = stored(lists)
-    length = F.aggregate("blocks", F.lit(0).cast("bigint"), lambda n, block: n + F.size(block["ids"]))
-    pairs = lists.agg(F.sum((length * length).cast("double"))).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / PAIR_BUDGET))
-    # Each two blocks are dealt out by themselves, so that a very long list is sent by many tasks.
-    two = lists.select("blocks", F.explode("blocks").alias("_a")).select("_a", F.explode("blocks").alias("_b"))
-    dealt = two.repartition(F.xxhash64("_a", "_b"))
-    weight = (F.col("_a.entries") * F.col("_b.entries")).alias("weight")
-    shares = dealt.select(F.explode("_a.ids").alias("user_id"), weight, F.col("_b.ids").alias("ids"))
-    if open_only:  # weight 0 marks those whom the user lists
+    return _open_counts(_shares_with_own(lists).repartition(_tasks(lists), "user_id"))
+
+
+def _counted(lists: DataFrame, pair_budget: int, open_only: bool) -> DataFrame:
+    """user_id, candidate_id, n for different ids on one of the stored ``lists``; ``open_only`` leaves out candidates whom the user lists.
+
+    Two users share as many lists one way as the other.  So only the one with the
+    larger id gets the lists, of which only the smaller ids are sent, and both
+    rows are made from one count.  A user with more than ``pair_budget`` pairs is dealt to several
+    tasks, each for its own part of the candidates.
+    """
+    smaller = F.filter("ids", lambda i: i < F.col("user_id"))
+    members = _two_blocks(lists).select("weight", "_same", F.col("_b.ids").alias("ids"), F.posexplode("_a.ids").alias("_at", "user_id"))
+    # Blocks are in order of id, so in a user's own block the smaller ids are those before the user.
+    shares = members.where("_at > 0 or not _same").select("user_id", "weight", F.when(F.col("_same"), F.slice("ids", 1, F.col("_at"))).otherwise(smaller).alias("ids"))
+    if open_only:  # weight -1 marks those whom the user lists, -2 those who list the user
         own = lists.select("user_id", F.explode("blocks.ids").alias("ids"))
-        shares = shares.unionByName(own.withColumn("weight", F.lit(0).cast("bigint")))
-    place = ["user_id"]
-    if not whole_users:
-        place.append("_part")
-        held = lists.select(F.explode(F.flatten("blocks.ids")).alias("user_id"), length.alias("_length"))
-        parts = F.ceil(F.sum("_length") / pair_budget).cast("int").alias("_parts")
-        busy = F.broadcast(held.groupBy("user_id").agg(parts).where("_parts > 1"))
-        cut = F.when(F.col("_parts").isNull(), F.array("ids")).otherwise(F.transform("ids", lambda i: F.array(i)))
-        part = F.coalesce(F.pmod(F.xxhash64("ids"), "_parts"), F.lit(0)).alias("_part")
-        shares = shares.join(busy, "user_id", "left").select("user_id", "weight", "_parts", F.explode(cut).alias("ids")).select("user_id", "weight", "ids", part)
-    rows = shares.repartition(tasks, *place).select(*place, "weight", F.explode("ids").alias("candidate_id"))
-    counts = rows.where("user_id != candidate_id").groupBy(*place, "candidate_id").agg(F.sum("weight").alias("n"), F.min("weight").alias("_least"))
-    return counts.where("_least > 0").select("user_id", "candidate_id", "n")
+        larger = own.select(F.explode(F.filter("ids", lambda i: i > F.col("user_id"))).alias("_id"), F.array("user_id").alias("ids"))
+        shares = shares.unionByName(own.select("user_id", F.lit(-1).cast("bigint").alias("weight"), smaller.alias("ids")))
+        shares = shares.unionByName(larger.select(F.col("_id").alias("user_id"), F.lit(-2).cast("bigint").alias("weight"), "ids"))
+    cut = F.when(F.col("_parts").isNull(), F.array("ids")).otherwise(F.transform("ids", lambda i: F.array(i)))
+    part = F.coalesce(F.pmod(F.xxhash64("ids"), "_parts"), F.lit(0)).alias("_part")
+    parted = shares.join(F.broadcast(_busy_users(lists, pair_budget)), "user_id", "left")
+    dealt = parted.select("user_id", "weight", "_parts", F.explode(cut).alias("ids")).select("user_id", "weight", "ids", part)
+    rows = dealt.repartition(_tasks(lists), "user_id", "_part").select("user_id", "_part", "weight", F.explode("ids").alias("candidate_id"))
+    counts = rows.where("user_id != candidate_id").groupBy("user_id", "_part", "candidate_id").agg(
+        F.sum(F.when(F.col("weight") > 0, F.col("weight"))).alias("n"), F.max(F.col("weight") == -1).alias("_lists"), F.max(F.col("weight") == -2).alias("_listed")
+    )
+    ways = [
+        F.struct(F.col(u).alias("user_id"), F.col(c).alias("candidate_id"), "n", F.col(known).alias("_known"))
+        for u, c, known in (("user_id", "candidate_id", "_lists"), ("candidate_id", "user_id", "_listed"))
+    ]
+    return counts.where("n is not null").select(F.inline(F.array(*ways))).where("not _known").drop("_known")
 
 
 def co_friend_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -116,7 +161,7 @@ def co_friend_pair_counts(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET)
     Each owner's lines are merged; n sums m(user) * m(candidate) over owners.
     Existing friendships are kept.
     """
-    return _counted(_owner_lists(adjacency, BLOCK_ENTRIES), pair_budget, open_only=False)
+    return _counted(stored(_owner_lists(adjacency, BLOCK_ENTRIES)), pair_budget, open_only=False)
 
 
 def co_friend_pairs(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -154,7 +199,9 @@ def drop_existing_friends(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 def mutual_friend_scores(adjacency: DataFrame, pair_budget: int = PAIR_BUDGET, whole_users: bool = False) -> DataFrame:
     """user_id, candidate_id, mutual_count for every non-friend candidate; ``whole_users`` keeps a user's rows in one task."""
-    return _counted(_owner_lists(adjacency, BLOCK_ENTRIES), pair_budget, True, whole_users).withColumnRenamed("n", "mutual_count")
+    lists = stored(_owner_lists(adjacency, BLOCK_ENTRIES))
+    counts = _counted_by_user(lists) if whole_users else _counted(lists, pair_budget, open_only=True)
+    return counts.withColumnRenamed("n", "mutual_count")
 
 
 def target_joined_pairs(adjacency: DataFrame, targets: DataFrame, pair_budget: int = PAIR_BUDGET) -> DataFrame:
@@ -193,12 +240,12 @@ def line_pair_counts(adjacency: DataFrame, block_entries: int = BLOCK_ENTRIES, p
     In each line every two positions with different ids add one to both
     orders, i.e. m_line(x) * m_line(y) per line.  user_id, candidate_id, n.
     """
-    return _counted(_line_lists(adjacency, block_entries), pair_budget, open_only=False)
+    return _counted(stored(_line_lists(adjacency, block_entries)), pair_budget, open_only=False)
 
 
 def open_line_pair_counts(adjacency: DataFrame, block_entries: int = BLOCK_ENTRIES, pair_budget: int = PAIR_BUDGET) -> DataFrame:
     """:func:`line_pair_counts` without candidates whom the user lists on any line; a user's rows stay in one task."""
-    return _counted(_line_lists(adjacency, block_entries), pair_budget, open_only=True, whole_users=True)
+    return _counted_by_user(stored(_line_lists(adjacency, block_entries)))
 
 
 def target_line_pairs(adjacency: DataFrame, targets: DataFrame, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
