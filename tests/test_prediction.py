@@ -1,5 +1,6 @@
 """Predicted friendships: who is suggested, in which order, and how many suggestions come true."""
 
+import math
 import posixpath
 from collections import defaultdict
 
@@ -28,6 +29,24 @@ def test_everyone_gets_the_likeliest_candidates(spark, seed):
         assert [f[1:] for f in found] == sorted(f[1:] for f in found)
 
 
+@pytest.mark.parametrize("pair_budget", [60, 1 << 22])
+def test_candidates_are_described_where_they_are_found(spark, pair_budget):
+    rows = [(i, i, [1, i % 7, i * 3 % 11, 20 + i]) for i in range(30)]
+    model = prediction.FriendshipModel({"mutual": 0.5, "lists_user": 2.0, "followers": 0.1}, -3.0)
+    got = prediction.predict_friendships(adjacency_df(spark, rows), model, 4, pair_budget)
+    if pair_budget > 60:  # candidates are dealt out once, by a number of tasks that is asked for
+        assert "ENSURE_REQUIREMENTS" not in got._jdf.queryExecution().executedPlan().toString()
+    links, ids, want = links_of(rows), users_of(rows), set()
+    followers = {c: sum(c in links[u] for u in links if u != c) for c in ids}
+    for user in {u for _, u, _ in rows}:
+        odds = {}
+        for c in ids - links[user] - {user}:
+            mutual = sum(friends.count(user) * friends.count(c) for _, _, friends in rows)
+            odds[c] = 0.5 * math.floor(math.log2(mutual + 1)) + 2.0 * (user in links.get(c, ())) + 0.1 * math.floor(math.log2(followers[c] + 1))
+        want |= {(user, place, c) for place, c in enumerate(sorted(odds, key=lambda c: (-round(odds[c], 6), c))[:4], 1)}
+    assert {(r.user_id, r.position, r.candidate_id) for r in got.collect()} == want
+
+
 def test_learns_that_friendships_are_returned(spark):
     # Made up: a lists b in the first export, and b lists a in the next one.
     before = [(i, i, [i + 1, 500]) for i in range(0, 200)]
