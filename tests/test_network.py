@@ -98,8 +98,8 @@ def test_empty_graph(spark):
     assert backtest.backtest_recommendations(nobody, nobody).collect() == []
 
 
-@pytest.mark.parametrize("top", [1, 10])
-def test_backtest(spark, top):
+@pytest.mark.parametrize(("top", "pair_budget"), [(1, 1 << 22), (10, 1 << 22), (10, 60)])
+def test_backtest(spark, top, pair_budget):
     past, later = random_rows(5), random_rows(6) + ALONE + [(130, 400, [1, 2])]
     lists, own = bf.recommend(past), bf.own_sets(past)
     expected = set()
@@ -107,7 +107,9 @@ def test_backtest(spark, top):
         if new := fs - own.get(u, set()):
             ranks = [i for i, c in enumerate(lists.get(u, []), 1) if c in new]
             expected.add((u, len(new), len(lists.get(u, [])), len(ranks), sum(r <= top for r in ranks), min(ranks, default=None)))
-    got = backtest.backtest_recommendations(adjacency_df(spark, past), adjacency_df(spark, later), top)
+    got = backtest.backtest_recommendations(adjacency_df(spark, past), adjacency_df(spark, later), top, pair_budget)
+    if pair_budget > 60:  # candidates are dealt out once, by a number of tasks that is asked for
+        assert "ENSURE_REQUIREMENTS" not in got._jdf.queryExecution().executedPlan().toString()
     assert got.columns == ["user_id", "new_friends", "candidates", "hits", "hits_top10", "best_rank"]
     assert {tuple(r) for r in got.collect()} == expected
     assert any(row[3] for row in expected) and any(row[2] == 0 for row in expected)
